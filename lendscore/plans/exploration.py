@@ -26,3 +26,22 @@ def quantile_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordinal quantile bins of salary, balance and transaction amount."""
     clean = clean_exploration_extract(spark, tables_dir)
     return E.quantile_bins(clean, QUANTILE_BIN_COUNTS, keep=["Defaulter"])
+
+
+def logit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpenalised logit of default on the cleaned extract, no intercept."""
+    from pyspark.sql import functions as F
+    from lendscore.operators.selection import logit_summary as summary
+    clean = clean_exploration_extract(spark, tables_dir)
+    data = clean.select(F.when(F.col("Defaulter") == "Yes", 1).otherwise(0).alias("label"),
+                        *[F.col(c).cast("double").alias(c) for c in config.EXTRACT_PREDICTORS])
+    return summary(data, config.EXTRACT_PREDICTORS, "label")
+
+
+def smote_oversample(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 3) -> DataFrame:
+    """The cleaned extract balanced with synthetic defaulters between each
+    defaulter and its nearest defaulter neighbours."""
+    from lendscore.operators.sampling import smote
+    clean = clean_exploration_extract(spark, tables_dir)
+    out = smote(clean, config.EXTRACT_PREDICTORS, "Defaulter", "Yes", k=k, seed=seed)
+    return out.select("Defaulter", *config.EXTRACT_PREDICTORS, "synthetic")
