@@ -56,7 +56,7 @@ class ModelSettings:
     small_boosting_columns: str = "0.3"
     mlp_hidden: tuple = (25, 5)
     mlp_seed: int = 125
-    mlp_max_iter: int = 200
+    mlp_max_iter: int = 100
     max_iter: int = 100
 
 
@@ -96,7 +96,7 @@ def fit_model(kind: str, df: DataFrame, features: Sequence[str], settings: Model
     if kind == "random_forest":
         est = C.RandomForestClassifier(numTrees=s.forest_trees, maxDepth=s.forest_depth,
                                        featureSubsetStrategy="sqrt", seed=s.forest_seed,
-                                       impurity="gini", labelCol=label, maxMemoryInMB=1024,
+                                       impurity="gini", labelCol=label,
                                        cacheNodeIds=True, checkpointInterval=-1)
         return est.fit(data)
     if kind == "gradient_boosting":

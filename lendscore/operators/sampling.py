@@ -119,19 +119,6 @@ def knn_within_groups(points: DataFrame, features: Sequence[str], k: int, group:
             .select("__rid", "__nb_rank", "__nb_rid"))
 
 
-def brute_force_knn(points: DataFrame, features: Sequence[str], k: int, group: str = "__group") -> DataFrame:
-    """All-pairs k nearest neighbours, for tests of ``knn_within_groups``."""
-    feats = list(features)
-    a = points.select("__rid", group, *[F.col(c).alias(f"a_{c}") for c in feats])
-    b = points.select(F.col("__rid").alias("__nb_rid"), F.col(group).alias("__g2"),
-                      *[F.col(c).alias(f"b_{c}") for c in feats])
-    pairs = (a.join(b, F.col(group) == F.col("__g2")).where(F.col("__rid") != F.col("__nb_rid"))
-             .withColumn("__d", _dist(feats, "a_", "b_")))
-    rank = F.row_number().over(Window.partitionBy("__rid").orderBy("__d", "__nb_rid"))
-    return pairs.withColumn("__nb_rank", rank).where(F.col("__nb_rank") <= k).select(
-        "__rid", "__nb_rank", "__nb_rid")
-
-
 def _synthesize(minority: DataFrame, quotas: DataFrame, features: Sequence[str], k: int, seed: int,
                 group: str, cell_size: int) -> DataFrame:
     """Generate rows for minority points grouped by ``group``.

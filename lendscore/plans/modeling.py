@@ -271,7 +271,7 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 10, see
         return out
 
     results = []
-    with ThreadPoolExecutor(max_workers=min(k, 5)) as pool:
+    with ThreadPoolExecutor(max_workers=min(k, 3)) as pool:
         for part in pool.map(run, range(k)):
             results += part
     table = spark.createDataFrame(results, "model_name string, fold_idx int, f1 double")
