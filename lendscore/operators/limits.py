@@ -105,3 +105,18 @@ def risk_summary(scored: DataFrame) -> DataFrame:
     return out.select("risk_category", "tier_order", n.alias("total_customers"),
                       F.format_string("%.2f%%", pct).alias("pct_of_total"),
                       "avg_default_prob").orderBy("tier_order")
+
+
+def exposure_by_band(limits: DataFrame) -> DataFrame:
+    """Accounts, accepted accounts and total limit per (salary band, risk band).
+
+    Bands that are null (no income, or a probability of 0) form their own
+    rows, so the counts add up to all accounts of the run.
+    """
+    return (limits.groupBy("salary_band", "risk_band")
+            .agg(F.count(F.lit(1)).alias("accounts"),
+                 F.count_if(F.col("credit_limit") > 0).alias("accepted"),
+                 F.coalesce(F.sum(F.when(F.col("credit_limit") > 0, F.col("credit_limit"))), F.lit(0.0))
+                 .alias("total_limit"))
+            .select("salary_band", "risk_band", F.col("accounts").cast("long"), F.col("accepted").cast("long"),
+                    "total_limit"))

@@ -12,8 +12,8 @@ Plan, designed for a feed where one account holds a large share of rows:
 3. aggregate to (account, channel, day) -- map-side partial aggregation
    collapses a hot account to at most one row per day per task before the
    shuffle, so no task receives the hot account's raw rows.
-4. aggregate days to (account, channel): active days, distinct weeks and
-   months (at most ~190 day rows per group), sums.
+4. aggregate days to (account, channel): active days, sets of active weeks
+   and months (at most 184 day rows, 27 weeks and 6 months per group), sums.
 5. pivot channels into columns with conditional aggregates.
 """
 
@@ -47,8 +47,10 @@ def channel_features_from_daily(daily: DataFrame) -> DataFrame:
                    .agg(F.sum("amt").alias("amt"),
                         F.sum("cnt").alias("cnt"),
                         F.count(F.lit(1)).alias("n_day"),
-                        F.count_distinct(F.date_trunc("week", "day")).alias("n_week"),
-                        F.count_distinct(F.date_trunc("month", "day")).alias("n_month")))
+                        # At most 27 weeks and 6 months per group: small sets,
+                        # and no extra shuffle stages for distinct counts.
+                        F.size(F.collect_set(F.date_trunc("week", "day"))).alias("n_week"),
+                        F.size(F.collect_set(F.date_trunc("month", "day"))).alias("n_month")))
     aggs = []
     for name, channel, grain, measure in config.CHANNEL_FEATURES:
         value = F.col(measure).cast("double") / F.col(f"n_{grain}").cast("double")

@@ -69,6 +69,23 @@ def oversample(prepared: DataFrame, state: FeatureState, seed: int = 0) -> tuple
     return result.rows, result.fallback
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def right_sized(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` with about ``ROWS_PER_PARTITION`` rows per partition (at most
+    the cluster's parallelism, at least one).
+
+    Iterative MLlib fits run one job per pass over the data; on small inputs
+    the per-task cost dominates, on large ones this keeps thousands of
+    partitions.  ``coalesce`` never shuffles.
+    """
+    n = rows if rows is not None else df.count()
+    target = max(1, min(-(-n // ROWS_PER_PARTITION), df.sparkSession.sparkContext.defaultParallelism * 4))
+    current = df.rdd.getNumPartitions()
+    return df.coalesce(target) if target < current else df
+
+
 def prepare_training(spark: SparkSession, tables_dir: str, seed: int = 0) -> TrainingData:
     rows = examples(spark, tables_dir)
     train_raw = rows.where(F.col("split") == "train")
@@ -78,7 +95,7 @@ def prepare_training(spark: SparkSession, tables_dir: str, seed: int = 0) -> Tra
     train = state.transform(train_raw, keep=keep).cache()
     test = state.transform(test_raw, keep=keep).cache()
     over, fallback = oversample(train, state, seed)
-    over = over.checkpoint(eager=True)
+    over = right_sized(over.checkpoint(eager=True))
     return TrainingData(state, train, test, over, fallback)
 
 
@@ -257,7 +274,7 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 10, see
         state = fit_feature_state(fit_rows)
         prepared = state.transform(fit_rows, keep=keep)
         over, _ = oversample(prepared, state, seed)
-        return state, over.checkpoint(eager=True), state.transform(held, keep=keep)
+        return state, right_sized(over.checkpoint(eager=True)), state.transform(held, keep=keep)
 
     def run(i):
         state, over, held = fold_data(i)
@@ -271,19 +288,39 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 10, see
         return out
 
     results = []
-    with ThreadPoolExecutor(max_workers=min(k, 3)) as pool:
+    with ThreadPoolExecutor(max_workers=min(k, 4)) as pool:
         for part in pool.map(run, range(k)):
             results += part
     table = spark.createDataFrame(results, "model_name string, fold_idx int, f1 double")
     root = output_root or default_output_root(spark)
-    write_run_table(table, root, "cv_fold_results", as_of)
-    return read_run_table(spark, root, "cv_fold_results", as_of)
+    write_run_table(table, root, _fold_table(tables_dir), as_of)
+    return read_run_table(spark, root, _fold_table(tables_dir), as_of)
 
 
-def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean cross-validated defaulter F1 per model, ranked (ties share a rank)."""
+def _fold_table(tables_dir: str) -> str:
+    return f"cv_fold_results-{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:10]}"
+
+
+def model_leaderboard(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF,
+                      output_root: str | None = None, recompute: bool = False) -> DataFrame:
+    """Mean cross-validated defaulter F1 per model, ranked (ties share a rank).
+
+    Reads the fold results table published by ``cross_validate_models`` for
+    the same tables and run date; runs the cross-validation when there is
+    none yet (or when ``recompute`` is set).
+    """
     from pyspark.sql import Window
-    cv = cross_validate_models(spark, tables_dir)
+    root = output_root or default_output_root(spark)
+    cv = None
+    if not recompute:
+        try:
+            cv = read_run_table(spark, root, _fold_table(tables_dir), as_of)
+            if cv.count() == 0:
+                cv = None
+        except Exception:  # no published fold results yet
+            cv = None
+    if cv is None:
+        cv = cross_validate_models(spark, tables_dir, output_root=root, as_of=as_of)
     means = cv.groupBy("model_name").agg(F.avg("f1").alias("mean_f1"))
     # One row per model: the ranking window covers five rows.
     return means.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_f1"))).cast("int"))

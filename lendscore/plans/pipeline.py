@@ -47,6 +47,7 @@ def run_limits(spark: SparkSession, tables_dir: str, model, as_of, output_root:
 
     write_run_table(LM.risk_summary(limits), output_root, "risk_distribution", as_of)
     write_run_table(LM.decision_summary(limits), output_root, "decision_summary", as_of)
+    write_run_table(LM.exposure_by_band(limits), output_root, "exposure_by_band", as_of)
     return limits.select(*RUN_COLUMNS)
 
 
