@@ -3,8 +3,8 @@
 Every source is first reduced to one row per join key (person or account)
 with aggregates, then left-joined, so the combined table has exactly one row
 per account however skewed the sources are.  The account-keyed joins share
-one hash partitioning of ``ACCOUNT_NUM``, so Catalyst shuffles the account
-side once.
+one hash partitioning of ``ACCOUNT_NUM`` and run first, so the account side
+is shuffled once before the person profile is joined.
 """
 
 from __future__ import annotations
@@ -87,9 +87,13 @@ def customer_360(customers: DataFrame, master: DataFrame, holdings: DataFrame,
     prof = profile_features(master, holdings, as_of).withColumnRenamed("ID_NUMBER", "__pid")
     bal = balance_features(deposits, as_of)
     txn = transaction_features(txns, codes, as_of)
+    # Account-keyed sources first: the deduplicated accounts, the balance
+    # aggregate and the channel aggregate are all hash-partitioned on
+    # ACCOUNT_NUM, so these joins add no shuffle; the person profile is
+    # joined last, with one shuffle of the combined rows.
     joined = (accounts
-              .join(prof, normalize_id("ID_NUMBER") == F.col("__pid"), "left")
               .join(bal, "ACCOUNT_NUM", "left")
-              .join(txn, "ACCOUNT_NUM", "left"))
+              .join(txn, "ACCOUNT_NUM", "left")
+              .join(prof, normalize_id("ID_NUMBER") == F.col("__pid"), "left"))
     bal_cols = [c for c in bal.columns if c != "ACCOUNT_NUM"]
     return joined.select("ACCOUNT_NUM", "ID_NUMBER", *PROFILE_COLUMNS[1:], *bal_cols, *FEATURE_COLUMNS)

@@ -7,8 +7,8 @@ clusters where the minority is dense.
 
 Exact k-nearest-neighbour search without emitting all pairs of a group:
 
-* minority rows are cut into compact cells by k-means (``cell_size`` rows
-  on average); each (group, cell) gets a centroid and a radius;
+* minority rows are cut into compact cells by k-means (about sqrt(n) rows
+  each by default); each (group, cell) gets a centroid and a radius;
 * for a point p and a cell C, ``|p - c| - r`` bounds from below and
   ``|p - c| + r`` from above the distance from p to any point of C;
 * taking cells in order of the lower bound until they hold k other points
@@ -38,6 +38,7 @@ from lendscore.functions.draws import int_draw, uniform_draw
 from lendscore.operators.ordering import global_rank
 
 MAX_BROADCAST_CELLS = 200_000
+MIN_CELL = 512
 
 
 def _dist(cols: Sequence[str], left: str, right: str) -> F.Column:
@@ -58,10 +59,17 @@ def row_key(df: DataFrame, cols: Sequence[str], name: str = "__rid") -> DataFram
             .drop("__content", "__dup"))
 
 
-def assign_cells(points: DataFrame, features: Sequence[str], cell_size: int, seed: int) -> DataFrame:
-    """Add ``__cell``: a k-means cell of about ``cell_size`` points."""
+def assign_cells(points: DataFrame, features: Sequence[str], cell_size: int | None, seed: int) -> DataFrame:
+    """Add ``__cell``: a k-means cell of about ``cell_size`` points.
+
+    By default cells hold about sqrt(n) points (at least ``MIN_CELL``): the
+    point-to-cell bound table then has n * sqrt(n) rows and each point is
+    compared with a few cells of sqrt(n) points, so the exact search costs
+    O(n^1.5) rather than O(n^2).
+    """
     n = points.count()
-    n_cells = max(1, math.ceil(n / max(cell_size, 1)))
+    size = cell_size or max(MIN_CELL, math.ceil(math.sqrt(max(n, 1))))
+    n_cells = max(1, math.ceil(n / max(size, 1)))
     if n_cells == 1:
         return points.withColumn("__cell", F.lit(0))
     from pyspark.ml.clustering import KMeans
@@ -72,7 +80,7 @@ def assign_cells(points: DataFrame, features: Sequence[str], cell_size: int, see
 
 
 def knn_within_groups(points: DataFrame, features: Sequence[str], k: int, group: str = "__group",
-                      cell_size: int = 4096, seed: int = 17) -> DataFrame:
+                      cell_size: int | None = None, seed: int = 17) -> DataFrame:
     """Exact k nearest other points of each point inside its group.
 
     ``points`` has ``__rid``, ``group`` and the feature columns.  Returns
@@ -120,7 +128,7 @@ def knn_within_groups(points: DataFrame, features: Sequence[str], k: int, group:
 
 
 def _synthesize(minority: DataFrame, quotas: DataFrame, features: Sequence[str], k: int, seed: int,
-                group: str, cell_size: int) -> DataFrame:
+                group: str, cell_size: int | None, carry: Sequence[str] = ()) -> DataFrame:
     """Generate rows for minority points grouped by ``group``.
 
     ``quotas`` has (``group``, ``__q`` rows to add, ``__mc`` minority rows,
@@ -145,8 +153,8 @@ def _synthesize(minority: DataFrame, quotas: DataFrame, features: Sequence[str],
                .withColumn("__u", uniform_draw(seed, F.col("__rid"), F.col("__j"), F.lit(2))))
     nb_feats = minority.select(F.col("__rid").alias("__nb_rid"), *[F.col(c).alias(f"y_{c}") for c in feats])
     joined = anchors.join(nb, ["__rid", "__nb_rank"]).join(nb_feats, "__nb_rid")
-    return joined.select(group, *[(F.col(c) + F.col("__u") * (F.col(f"y_{c}") - F.col(c))).alias(c)
-                                  for c in feats])
+    return joined.select(group, *carry, *[(F.col(c) + F.col("__u") * (F.col(f"y_{c}") - F.col(c))).alias(c)
+                                          for c in feats])
 
 
 @dataclass
@@ -157,7 +165,7 @@ class OversampleResult:
 
 
 def smote(df: DataFrame, features: Sequence[str], label: str, minority_value, k: int = 5,
-          seed: int = 3, cell_size: int = 4096) -> DataFrame:
+          seed: int = 3, cell_size: int | None = None) -> DataFrame:
     """Every input row (``synthetic`` false) plus new minority rows until the
     classes are equal (``synthetic`` true); other columns of new rows are null
     except ``label``."""
@@ -185,7 +193,7 @@ def smote(df: DataFrame, features: Sequence[str], label: str, minority_value, k:
 
 def kmeans_smote(df: DataFrame, features: Sequence[str], label: str = "label", minority_value=1,
                  clusters: int = 100, k: int = 10, threshold: float = 1.0, seed: int = 0,
-                 density_power: float | None = None, cell_size: int = 4096) -> OversampleResult:
+                 density_power: float | None = None, cell_size: int | None = None) -> OversampleResult:
     """Cluster all rows, then oversample inside minority-dense clusters.
 
     A cluster is eligible when (majority + 1) / (minority + 1) < ``threshold``
@@ -233,19 +241,19 @@ def kmeans_smote(df: DataFrame, features: Sequence[str], label: str = "label", m
         minority = clustered.where(is_min).withColumn("__group", F.col("cluster"))
         minority = minority.where(F.col("cluster").isin([g[0] for g in groups]))
     keyed = row_key(minority, df.columns)
-    keyed = keyed.select("__rid", "__group", *feats)
+    keyed = keyed.select("__rid", "__group", "cluster", *feats)
     rows, off = [], 0
     for i, (g, m, q) in enumerate(sorted(groups)):
         rows.append((int(g), i, int(q), int(m), off))
         off += m
     quotas = spark.createDataFrame(rows, "__group int, __gidx int, __q long, __mc long, __off long")
     k_eff = min(k, min(m for _, m, _ in groups) - 1) if fallback else k
-    new = _synthesize(keyed, quotas, feats, max(k_eff, 1), seed, "__group", cell_size)
+    new = _synthesize(keyed, quotas, feats, max(k_eff, 1), seed, "__group", cell_size, carry=["cluster"])
     others = [c for c in df.columns if c not in feats and c != label]
     new = new.select(F.lit(minority_value).cast(df.schema[label].dataType).alias(label),
                      *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in others],
                      *[F.col(c) for c in feats], F.lit(True).alias("synthetic"),
-                     (F.lit(None).cast("int") if fallback else F.col("__group").cast("int")).alias("cluster"))
+                     F.col("cluster").cast("int").alias("cluster"))
     out = base.select(label, *others, *feats, "synthetic", "cluster")
     return OversampleResult(out.unionByName(new.select(*out.columns)), fallback, len(eligible))
 

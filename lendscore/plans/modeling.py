@@ -399,15 +399,14 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str, model_dir: str |
     reloaded = ScoringModel.load(fresh, path)
     accounts = read_table(fresh, tables_dir, "customer_features")
     cols = accounts.columns
-    after = (reloaded.score(accounts, keep=cols)
-             .select(_row_hash(cols).alias("__k"), F.col("default_prob").alias("prob_after")))
+    after = (reloaded.score(accounts.withColumn("__k", _row_hash(cols)), keep=["__k"])
+             .select("__k", F.col("default_prob").alias("prob_after")))
     after_path = scratch_path(spark, "reloaded_scores")
     after.write.parquet(after_path)
 
     customers = read_table(spark, tables_dir, "customer_features")
-    before = (scoring.score(customers, keep=cols)
-              .select(_row_hash(cols).alias("__k"), "ACCOUNT_NUM", "ID_NUMBER",
-                      F.col("default_prob").alias("prob_before")))
+    before = (scoring.score(customers.withColumn("__k", _row_hash(cols)), keep=["__k", "ACCOUNT_NUM", "ID_NUMBER"])
+              .withColumnRenamed("default_prob", "prob_before"))
     after_rows = spark.read.parquet(after_path).dropDuplicates(["__k"])
     return before.join(after_rows, "__k", "left").select("ACCOUNT_NUM", "ID_NUMBER", "prob_before", "prob_after")
 

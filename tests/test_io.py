@@ -91,3 +91,14 @@ def test_jdbc_partitioned_read_matches_files(spark):
                                      lower_bound=0, upper_bound=7, properties=props)
         assert sorted(map(tuple, got.collect())) == expected
     assert expected == [("A1", 200.0), ("A3", 8.0)]
+
+
+def test_delimited_read_requires_matching_header(spark):
+    import pytest
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("x", T.DoubleType())])
+    folder = scratch_path(spark, "no_header").replace("file:", "")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as fh:
+        fh.write("001,1.5\n002,2.5\n")
+    with pytest.raises(Exception):
+        read_delimited(spark, folder, schema, sep=",").collect()

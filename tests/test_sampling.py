@@ -126,3 +126,11 @@ def test_kmeans_smote_falls_back_without_dense_cluster(spark):
 def test_largest_remainder_shares_exactly():
     shares = S._largest_remainder(10, [(0, 2, 1.0), (1, 4, 2.0), (2, 3, 0.0)], power=2.0)
     assert sum(shares) == 10 and shares[2] == 0
+
+
+def test_kmeans_smote_rows_carry_anchor_cluster(spark):
+    rnd = random.Random(4)
+    rows = [(0, rnd.random(), rnd.random()) for _ in range(100)] + [(1, rnd.random(), rnd.random()) for _ in range(5)]
+    df = spark.createDataFrame(rows, "label int, f1 double, f2 double")
+    res = S.kmeans_smote(df, ["f1", "f2"], "label", 1, clusters=2, k=3)
+    assert res.rows.where("synthetic and cluster is null").count() == 0
