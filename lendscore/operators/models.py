@@ -13,8 +13,9 @@ is the same optimum as MLlib's ``mean(loss) + regParam * |w|^2 / 2`` with
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
-import os
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -145,15 +146,27 @@ class ScoringModel:
         return predict(self.kind, self.model, prepared, self.state.columns, list(keep))
 
     def save(self, path: str) -> str:
-        """Write the state (JSON) and the model into the folder ``path``."""
-        self.model.write().overwrite().save(f"{path}/model")
+        """Write the state (JSON) and the model as a new version under ``path``.
+
+        Each save adds a version folder named by UTC time; nothing already
+        saved is replaced.  Returns the version folder.
+        """
         spark = _active_session()
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        version = f"{path.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        self.model.write().save(f"{version}/model")
         meta = json.dumps({"kind": self.kind, "columns": self.state.columns, "state": self.state.to_json()})
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/state")
-        return path
+        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.text(f"{version}/state")
+        return version
 
     @classmethod
     def load(cls, spark, path: str) -> "ScoringModel":
+        """Load a version folder, or the newest version under ``path``."""
+        if not _exists(spark, f"{path}/state"):
+            versions = sorted(v for v in _subfolders(spark, path) if v.startswith("v"))
+            if not versions:
+                raise FileNotFoundError(f"no saved model under {path}")
+            path = f"{path.rstrip('/')}/{versions[-1]}"
         meta = json.loads(spark.read.text(f"{path}/state").collect()[0][0])
         state = FeatureState.from_json(meta["state"])
         if state.columns != meta["columns"]:
@@ -167,5 +180,19 @@ def _active_session():
     return SparkSession.getActiveSession()
 
 
-def model_folder(root: str, name: str) -> str:
-    return os.path.join(root, name)
+def _fs_path(spark, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _exists(spark, path: str) -> bool:
+    jpath, fs = _fs_path(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def _subfolders(spark, path: str) -> list[str]:
+    jpath, fs = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+

@@ -41,8 +41,14 @@ MAX_BROADCAST_CELLS = 200_000
 MIN_CELL = 512
 
 
-def _dist(cols: Sequence[str], left: str, right: str) -> F.Column:
-    return F.sqrt(sum(((F.col(f"{left}{c}") - F.col(f"{right}{c}")) ** 2 for c in cols), F.lit(0.0)))
+def _features_array(features: Sequence[str]) -> F.Column:
+    return F.array(*[F.col(c).cast("double") for c in features])
+
+
+def _array_dist(a: F.Column, b: F.Column) -> F.Column:
+    """Euclidean distance between two equal-length double arrays."""
+    sq = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
 
 
 def row_key(df: DataFrame, cols: Sequence[str], name: str = "__rid") -> DataFrame:
@@ -59,8 +65,9 @@ def row_key(df: DataFrame, cols: Sequence[str], name: str = "__rid") -> DataFram
             .drop("__content", "__dup"))
 
 
-def assign_cells(points: DataFrame, features: Sequence[str], cell_size: int | None, seed: int) -> DataFrame:
-    """Add ``__cell``: a k-means cell of about ``cell_size`` points.
+def assign_cells(points: DataFrame, cell_size: int | None, seed: int) -> DataFrame:
+    """Add ``__cell`` to points with a ``__v`` feature array: a k-means cell
+    of about ``cell_size`` points.
 
     By default cells hold about sqrt(n) points (at least ``MIN_CELL``): the
     point-to-cell bound table then has n * sqrt(n) rows and each point is
@@ -73,8 +80,8 @@ def assign_cells(points: DataFrame, features: Sequence[str], cell_size: int | No
     if n_cells == 1:
         return points.withColumn("__cell", F.lit(0))
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-    vec = VectorAssembler(inputCols=list(features), outputCol="__vec").transform(points)
+    from pyspark.ml.functions import array_to_vector
+    vec = points.withColumn("__vec", array_to_vector("__v"))
     model = KMeans(k=n_cells, seed=seed, featuresCol="__vec", predictionCol="__cell", maxIter=20).fit(vec)
     return model.transform(vec).drop("__vec")
 
@@ -87,20 +94,23 @@ def knn_within_groups(points: DataFrame, features: Sequence[str], k: int, group:
     (``__rid``, ``__nb_rank`` 1..k', ``__nb_rid``) with k' = min(k, group
     size - 1); distance ties are broken by neighbour id.
     """
-    feats = list(features)
-    pts = assign_cells(points.select("__rid", group, *feats), feats, cell_size, seed)
-    cells = pts.groupBy(group, "__cell").agg(F.count(F.lit(1)).alias("__m"),
-                                             *[F.avg(c).alias(f"c_{c}") for c in feats])
-    radius = (pts.join(cells, [group, "__cell"])
-              .groupBy(group, "__cell")
-              .agg(F.max(_dist(feats, "", "c_")).alias("__r")))
-    cells = cells.join(radius, [group, "__cell"])
+    from pyspark import StorageLevel
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+    pts = assign_cells(points.select("__rid", group, _features_array(features).alias("__v")), cell_size, seed)
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    centres = (pts.groupBy(group, "__cell")
+               .agg(F.count(F.lit(1)).alias("__m"), Summarizer.mean(array_to_vector("__v")).alias("__cv"))
+               .withColumn("__c", vector_to_array("__cv")).drop("__cv"))
+    radius = (pts.join(centres.select(group, "__cell", "__c"), [group, "__cell"])
+              .groupBy(group, "__cell").agg(F.max(_array_dist(F.col("__v"), F.col("__c"))).alias("__r")))
+    cells = centres.join(radius, [group, "__cell"])
     n_cells = cells.count()
-    cell_side = F.broadcast(cells) if n_cells <= MAX_BROADCAST_CELLS else cells
-    cell_side = cell_side.select(F.col(group).alias("__g2"), F.col("__cell").alias("__c2"), "__m", "__r",
-                                 *[F.col(f"c_{c}") for c in feats])
+    cell_side = cells.select(F.col(group).alias("__g2"), F.col("__cell").alias("__c2"), "__m", "__r", "__c")
+    if n_cells <= MAX_BROADCAST_CELLS:
+        cell_side = F.broadcast(cell_side)
     pc = (pts.join(cell_side, F.col(group) == F.col("__g2"))
-          .withColumn("__dc", _dist(feats, "", "c_"))
+          .withColumn("__dc", _array_dist(F.col("__v"), F.col("__c")))
           .select("__rid", group, F.col("__cell").alias("__own"), "__c2", "__m",
                   F.greatest(F.col("__dc") - F.col("__r"), F.lit(0.0)).alias("__lb"),
                   (F.col("__dc") + F.col("__r")).alias("__ub")))
@@ -115,12 +125,12 @@ def knn_within_groups(points: DataFrame, features: Sequence[str], k: int, group:
              .groupBy("__rid").agg(F.min("__maxub").alias("__U")))
     cand = (pc.join(bound, "__rid").where(F.col("__lb") <= F.col("__U"))
             .select("__rid", F.col(group).alias("__cg"), F.col("__c2").alias("__cc"), "__gsize"))
-    left = pts.select("__rid", *[F.col(c).alias(f"a_{c}") for c in feats])
+    left = pts.select("__rid", F.col("__v").alias("__a"))
     right = pts.select(F.col("__rid").alias("__nb_rid"), F.col(group).alias("__cg"),
-                       F.col("__cell").alias("__cc"), *[F.col(c).alias(f"b_{c}") for c in feats])
+                       F.col("__cell").alias("__cc"), F.col("__v").alias("__b"))
     pairs = (cand.join(left, "__rid").join(right, ["__cg", "__cc"])
              .where(F.col("__rid") != F.col("__nb_rid"))
-             .withColumn("__d", _dist(feats, "a_", "b_")))
+             .withColumn("__d", _array_dist(F.col("__a"), F.col("__b"))))
     rank = F.row_number().over(Window.partitionBy("__rid").orderBy("__d", "__nb_rid"))
     return (pairs.withColumn("__nb_rank", rank)
             .where(F.col("__nb_rank") <= F.least(F.lit(k), F.col("__gsize")))
@@ -151,10 +161,12 @@ def _synthesize(minority: DataFrame, quotas: DataFrame, features: Sequence[str],
                .withColumn("__nb_rank", (int_draw(seed, F.col("__k"), F.col("__rid"), F.col("__j"), F.lit(1)) + 1)
                            .cast("int"))
                .withColumn("__u", uniform_draw(seed, F.col("__rid"), F.col("__j"), F.lit(2))))
-    nb_feats = minority.select(F.col("__rid").alias("__nb_rid"), *[F.col(c).alias(f"y_{c}") for c in feats])
-    joined = anchors.join(nb, ["__rid", "__nb_rank"]).join(nb_feats, "__nb_rid")
-    return joined.select(group, *carry, *[(F.col(c) + F.col("__u") * (F.col(f"y_{c}") - F.col(c))).alias(c)
-                                          for c in feats])
+    nb_feats = minority.select(F.col("__rid").alias("__nb_rid"), _features_array(feats).alias("__y"))
+    joined = (anchors.withColumn("__x", _features_array(feats))
+              .join(nb, ["__rid", "__nb_rank"]).join(nb_feats, "__nb_rid"))
+    new = F.zip_with(F.col("__x"), F.col("__y"), lambda x, y: x + F.col("__u") * (y - x))
+    return (joined.select(group, *carry, new.alias("__new"))
+            .select(group, *carry, *[F.col("__new")[i].alias(c) for i, c in enumerate(feats)]))
 
 
 @dataclass
@@ -206,12 +218,22 @@ def kmeans_smote(df: DataFrame, features: Sequence[str], label: str = "label", m
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
+    from pyspark import StorageLevel
     feats = list(features)
     power = float(len(feats) if density_power is None else density_power)
     spark = df.sparkSession
     vec = VectorAssembler(inputCols=feats, outputCol="__vec").transform(df)
-    model = KMeans(k=clusters, seed=seed, featuresCol="__vec", predictionCol="cluster", maxIter=20).fit(vec)
-    clustered = model.transform(vec).drop("__vec").withColumn("cluster", F.col("cluster").cast("int"))
+    # k-means needs at least as many distinct points as clusters; only a
+    # small input can have fewer, so only then are distinct points counted.
+    n_rows = vec.count()
+    k_clusters = clusters
+    if n_rows < 1000 * clusters:
+        k_clusters = min(clusters, df.select(*feats).distinct().count())
+    k_clusters = max(1, k_clusters)
+    model = KMeans(k=k_clusters, seed=seed, featuresCol="__vec", predictionCol="cluster", maxIter=20).fit(vec)
+    # Reused for the cluster statistics, the minority rows and the output.
+    clustered = (model.transform(vec).drop("__vec").withColumn("cluster", F.col("cluster").cast("int"))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
     is_min = F.col(label) == F.lit(minority_value)
     sq = sum((F.col(c) * F.col(c) for c in feats), F.lit(0.0))
     stats = clustered.groupBy("cluster").agg(

@@ -31,8 +31,8 @@ def ingest_card_portfolio(spark: SparkSession, workbook_folder: str, output_path
     """Read every monthly workbook of the folder into one typed table.
 
     When ``output_path`` is given the table is written there partitioned by
-    ``portfolio_month`` (each month's partition replaced on a rerun) and the
-    written table is returned.
+    ``portfolio_month``; with dynamic partition overwrite a rerun replaces
+    only the months it reads, and the written table is returned.
     """
     cards = read_workbooks(spark, workbook_folder, card_portfolio_schema(), sheet_prefix=PORTFOLIO_SHEET)
     if output_path is None:
@@ -44,14 +44,15 @@ def ingest_card_portfolio(spark: SparkSession, workbook_folder: str, output_path
 
 
 def ingest_customer_extract(spark: SparkSession, extract_path: str, output_path: str | None = None,
-                            sep: str = "\t") -> DataFrame:
+                            sep: str = "\t", mode: str = "errorifexists") -> DataFrame:
     """Read the customer extract with its explicit schema (header required).
 
-    When ``output_path`` is given the typed table is written there and the
-    written table is returned.
+    When ``output_path`` is given the typed table is written there (an
+    existing table is kept unless ``mode`` says otherwise) and the written
+    table is returned.
     """
     extract = read_delimited(spark, extract_path, customer_extract_schema(), sep=sep)
     if output_path is None:
         return extract
-    extract.write.mode("overwrite").parquet(output_path)
+    extract.write.mode(mode).parquet(output_path)
     return spark.read.parquet(output_path)

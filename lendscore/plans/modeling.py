@@ -29,12 +29,13 @@ from lendscore.operators import evaluation as EV
 from lendscore.operators import labels as L
 from lendscore.operators.models import MODEL_KINDS, ModelSettings, ScoringModel, assemble, fit_model, predict
 from lendscore.operators.prepare import ID_COLUMNS, FeatureState, fit_feature_state
+from lendscore.operators.partitioning import right_sized
 from lendscore.operators.sampling import kmeans_smote
 from lendscore.operators.splitting import class_weights as weights_of
 from lendscore.operators.splitting import person_split, stratified_folds as folds_of
 from lendscore.operators.splitting import train_test_split as seeded_split
 from lendscore.session import default_output_root, scratch_path
-from lendscore.sources import read_table, write_delimited
+from lendscore.sources import read_table, write_delimited_run
 from lendscore.sources.delimited import read_delimited
 from lendscore.sources.tables import read_run_table, write_run_table
 
@@ -42,7 +43,6 @@ log = logging.getLogger(__name__)
 
 PRODUCTION_MODEL = "mlp"
 CV_MODELS = ["logistic_balanced", "random_forest", "gradient_boosting", "subsampled_boosting", "mlp"]
-PREDICTION_COLUMNS = ["ACCOUNT_NUM", "ID_NUMBER", "label", "default_prob", "predicted_status"]
 
 
 @dataclass
@@ -69,23 +69,6 @@ def oversample(prepared: DataFrame, state: FeatureState, seed: int = 0) -> tuple
     return result.rows, result.fallback
 
 
-ROWS_PER_PARTITION = 200_000
-
-
-def right_sized(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """``df`` with about ``ROWS_PER_PARTITION`` rows per partition (at most
-    the cluster's parallelism, at least one).
-
-    Iterative MLlib fits run one job per pass over the data; on small inputs
-    the per-task cost dominates, on large ones this keeps thousands of
-    partitions.  ``coalesce`` never shuffles.
-    """
-    n = rows if rows is not None else df.count()
-    target = max(1, min(-(-n // ROWS_PER_PARTITION), df.sparkSession.sparkContext.defaultParallelism * 4))
-    current = df.rdd.getNumPartitions()
-    return df.coalesce(target) if target < current else df
-
-
 def prepare_training(spark: SparkSession, tables_dir: str, seed: int = 0) -> TrainingData:
     rows = examples(spark, tables_dir)
     train_raw = rows.where(F.col("split") == "train")
@@ -202,14 +185,14 @@ def train_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_candidate(spark, tables_dir, "mlp")
 
 
-def export_test_predictions(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+def export_test_predictions(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                            as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Held-out predictions of the production model beside their own ids and
     label, written as delimited text with a header."""
     data = prepare_training(spark, tables_dir)
     model = fit_model(PRODUCTION_MODEL, data.oversampled, data.state.columns)
     pred = _test_predictions(PRODUCTION_MODEL, model, data)
-    path = f"{output_root or default_output_root(spark)}/test_predictions"
-    write_delimited(pred, path, sep=",")
+    path = write_delimited_run(pred, output_root or default_output_root(spark), "test_predictions", as_of)
     return read_delimited(spark, path, pred.schema, sep=",")
 
 
@@ -223,10 +206,12 @@ def hard_vote_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared test rows, so each row's votes come from that row only.
     """
     data = prepare_training(spark, tables_dir)
+    with ThreadPoolExecutor(max_workers=len(VOTERS)) as pool:
+        models = dict(zip(VOTERS, pool.map(lambda k: fit_model(k, data.oversampled, data.state.columns), VOTERS)))
     out = assemble(data.test, data.state.columns)
     votes = F.lit(0)
     for kind in VOTERS:
-        model = fit_model(kind, data.oversampled, data.state.columns)
+        model = models[kind]
         out = (model.transform(out).withColumnRenamed("prediction", f"__p_{kind}")
                .drop("rawPrediction", "probability"))
         votes = votes + F.col(f"__p_{kind}").cast("int")
@@ -346,7 +331,8 @@ def stratified_folds(spark: SparkSession, tables_dir: str, k: int = 10, seed: in
     return folds_of(persons, "defaulter", k=k, seed=seed).select("ID_NUMBER", "defaulter", "fold")
 
 
-def kmeans_smote_oversample(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+def kmeans_smote_oversample(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                            as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """The training split's prepared rows plus k-means SMOTE defaulters.
 
     Whether the plain-SMOTE fallback was used is logged and written beside
@@ -359,8 +345,7 @@ def kmeans_smote_oversample(spark: SparkSession, tables_dir: str, output_root: s
     report = json.dumps({"fallback": result.fallback, "eligible_clusters": result.eligible_clusters})
     log.info("k-means SMOTE: %s", report)
     root = output_root or default_output_root(spark)
-    spark.createDataFrame([(report,)], "report string").coalesce(1).write.mode("overwrite").text(
-        f"{root}/oversample_report")
+    write_run_table(spark.createDataFrame([(report,)], "report string"), root, "oversample_report", as_of)
     return result.rows.select(*ID_COLUMNS, *state.columns, F.col("label").cast("int"), "synthetic", "cluster")
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendscore import config
 from lendscore.operators import labels as L
 from lendscore.session import default_output_root
-from lendscore.sources import read_delimited, read_table, write_delimited
-from lendscore.sources.tables import write_run_table
+from lendscore.sources import read_delimited, read_table, write_delimited_run
 
 PROFILE_SCHEMA = ("cnic string, max_ag int, mth_basic_salary long, salary_bracket string, "
                   "defaulter string")
@@ -27,8 +26,8 @@ def declared_salary_profile(spark: SparkSession, tables_dir: str, output_root: s
     Written as delimited text with a header; the written rows are returned.
     """
     profile = L.declared_salary_profile(read_table(spark, tables_dir, "card_portfolio"))
-    path = f"{output_root or default_output_root(spark)}/declared_salary_profile/as_of={as_of}"
-    write_delimited(profile, path, sep=",")
+    path = write_delimited_run(profile, output_root or default_output_root(spark), "declared_salary_profile",
+                               as_of, sep=",")
     return read_delimited(spark, path, spark.createDataFrame([], PROFILE_SCHEMA).schema, sep=",")
 
 
@@ -70,8 +69,3 @@ def declared_vs_proxy_income(spark: SparkSession, tables_dir: str, as_of=config.
     return L.declared_vs_proxy_income(read_table(spark, tables_dir, "customer_features"),
                                       profile, income)
 
-
-def write_profile_table(spark: SparkSession, tables_dir: str, output_root: str, as_of) -> str:
-    """Publish the salary profile as a parquet run table."""
-    profile = L.declared_salary_profile(read_table(spark, tables_dir, "card_portfolio"))
-    return write_run_table(profile, output_root, "declared_salary_profile", as_of)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each file is named for the table it computes, reads the input tables under
 their own names, and uses the jobs' default parameters.  The tests run both

@@ -1,7 +1,7 @@
 """Readers and writers."""
 
 from lendscore.sources.tables import read_table, write_run_table
-from lendscore.sources.delimited import read_delimited, write_delimited
+from lendscore.sources.delimited import read_delimited, write_delimited, write_delimited_run
 from lendscore.sources.jdbc import read_jdbc
 
-__all__ = ["read_table", "write_run_table", "read_delimited", "write_delimited", "read_jdbc"]
+__all__ = ["read_table", "write_run_table", "read_delimited", "write_delimited", "write_delimited_run", "read_jdbc"]
