@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscore import config
+from lendscore.operators.columns import drop_columns
 
 
 # ---------------------------------------------------------------- one-hot
@@ -182,7 +183,8 @@ def quantile_bins(df: DataFrame, bins: Mapping[str, int], keep: Sequence[str] =
 
 def clean_exploration_extract(extract: DataFrame) -> DataFrame:
     """Drop ids and raw codes, truncate amounts toward zero, drop incomplete rows."""
-    kept = [c for c in extract.columns if c not in config.EXTRACT_DROPPED]
+    extract = drop_columns(extract, config.EXTRACT_DROPPED)
+    kept = extract.columns
     cols = []
     for c in kept:
         if c in config.EXTRACT_TRUNCATED:

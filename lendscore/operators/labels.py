@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendscore import config
 from lendscore.functions import normalize_id, salary_bracket
+from lendscore.operators.columns import keep_columns
 
 
 def flag_default(col, threshold: float = 0) -> F.Column:
@@ -71,7 +72,7 @@ def training_rows(labels: DataFrame, customers: DataFrame) -> DataFrame:
     keep = (["ACCOUNT_NUM", "ID_NUMBER"] + config.CATEGORICAL_PREDICTORS
             + config.NUMERIC_PREDICTORS)
     lab = labels.select(F.col("cnic").alias("__cnic"), "defaulter")
-    joined = customers.select(*keep).join(lab, F.col("ID_NUMBER") == F.col("__cnic"), "inner")
+    joined = keep_columns(customers, keep).join(lab, F.col("ID_NUMBER") == F.col("__cnic"), "inner")
     return joined.select("defaulter", *keep)
 
 

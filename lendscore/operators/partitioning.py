@@ -8,14 +8,15 @@ ROWS_PER_PARTITION = 200_000
 
 
 def right_sized(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """``df`` with about ``ROWS_PER_PARTITION`` rows per partition (at most
-    four per core of the cluster, at least one).
+    """``df`` with one partition per core of the cluster, or more when there
+    are over ``ROWS_PER_PARTITION`` rows per core.
 
-    Iterative fits run one job per pass over the data; on small inputs the
-    per-task cost dominates, on large ones this keeps thousands of
-    partitions.  Only ``coalesce`` is used, which never shuffles.
+    Iterative fits make one pass over the data per step: fewer partitions
+    than cores leave cores idle (a forest grows on one thread), and many
+    near-empty partitions only add task overhead.  Only ``coalesce`` is
+    used, which never shuffles.
     """
     n = rows if rows is not None else df.count()
-    cap = df.sparkSession.sparkContext.defaultParallelism * 4
-    target = max(1, min(-(-n // ROWS_PER_PARTITION), cap))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = max(cores, -(-n // ROWS_PER_PARTITION))
     return df.coalesce(target) if target < df.rdd.getNumPartitions() else df

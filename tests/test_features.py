@@ -171,3 +171,10 @@ def test_transactions_plan_dedups_before_aggregating(spark):
     plan = TX.transaction_features(txns, codes, dt.date(2019, 2, 15))._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
     assert "PythonUDF" not in plan
+
+
+def test_keep_and_drop_columns_tolerate_messy_lists(spark):
+    from lendscore.operators.columns import drop_columns, keep_columns
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert keep_columns(df, ["c", "a", "a", "zz"]).columns == ["a", "c"]
+    assert drop_columns(df, ["b", "zz", "b"]).columns == ["a", "c"]
