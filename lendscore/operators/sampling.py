@@ -51,20 +51,6 @@ def _array_dist(a: F.Column, b: F.Column) -> F.Column:
     return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
 
 
-def row_key(df: DataFrame, cols: Sequence[str], name: str = "__rid") -> DataFrame:
-    """A deterministic 64-bit id per row; exact copies get distinct ids.
-
-    The id hashes the row content and the copy's position among identical
-    rows (which copy gets which position does not matter: they are equal).
-    """
-    content = F.xxhash64(*[F.col(f"`{c}`") for c in cols])
-    w = Window.partitionBy("__content").orderBy(F.lit(1))
-    return (df.withColumn("__content", content)
-            .withColumn("__dup", F.row_number().over(w))
-            .withColumn(name, F.xxhash64(F.col("__content"), F.col("__dup")))
-            .drop("__content", "__dup"))
-
-
 def assign_cells(points: DataFrame, cell_size: int | None, seed: int) -> DataFrame:
     """Add ``__cell`` to points with a ``__v`` feature array: a k-means cell
     of about ``cell_size`` points.
@@ -86,18 +72,24 @@ def assign_cells(points: DataFrame, cell_size: int | None, seed: int) -> DataFra
     return model.transform(vec).drop("__vec")
 
 
-def knn_within_groups(points: DataFrame, features: Sequence[str], k: int, group: str = "__group",
+def knn_within_groups(points: DataFrame, features: Sequence[str] | None, k: int, group: str = "__group",
                       cell_size: int | None = None, seed: int = 17) -> DataFrame:
     """Exact k nearest other points of each point inside its group.
 
-    ``points`` has ``__rid``, ``group`` and the feature columns.  Returns
+    ``points`` has ``__rid``, ``group`` and the feature columns (or, with
+    ``features`` None, a ``__v`` array of them).  Returns
     (``__rid``, ``__nb_rank`` 1..k', ``__nb_rid``) with k' = min(k, group
     size - 1); distance ties are broken by neighbour id.
     """
+    arr = F.col("__v") if features is None else _features_array(features)
+    return _knn_arrays(points.select("__rid", group, arr.alias("__v")), k, group, cell_size, seed)
+
+
+def _knn_arrays(points: DataFrame, k: int, group: str, cell_size: int | None, seed: int) -> DataFrame:
     from pyspark import StorageLevel
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
-    pts = assign_cells(points.select("__rid", group, _features_array(features).alias("__v")), cell_size, seed)
+    pts = assign_cells(points, cell_size, seed)
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     centres = (pts.groupBy(group, "__cell")
                .agg(F.count(F.lit(1)).alias("__m"), Summarizer.mean(array_to_vector("__v")).alias("__cv"))
@@ -137,36 +129,68 @@ def knn_within_groups(points: DataFrame, features: Sequence[str], k: int, group:
             .select("__rid", "__nb_rank", "__nb_rid"))
 
 
-def _synthesize(minority: DataFrame, quotas: DataFrame, features: Sequence[str], k: int, seed: int,
-                group: str, cell_size: int | None, carry: Sequence[str] = ()) -> DataFrame:
-    """Generate rows for minority points grouped by ``group``.
+CHUNK_ROWS = 10_000
+
 
-    ``quotas`` has (``group``, ``__q`` rows to add, ``__mc`` minority rows,
-    ``__off`` rank offset of the group).  Each group's rows are spread evenly
-    over its points; the remainder goes to the points first in a seeded order.
+def _synthesize(minority: DataFrame, quotas: dict, features: Sequence[str], k: int, seed: int,
+                group: str, cell_size: int | None, carry: Sequence[str] = ()) -> DataFrame:
+    """New rows for the minority rows of each group, ``quotas[g]`` in group g.
+
+    Exact copies are collapsed first: the search runs over distinct points,
+    each with its multiplicity m, so a large group of identical rows never
+    lands in one task or pairs with itself.  A row's k nearest other rows
+    are its m - 1 copies (distance 0) followed by the distinct neighbours,
+    each repeated by its own multiplicity.  Each group's rows are spread
+    evenly over its rows; the remainder goes to the rows first in a seeded
+    order, where copies of a point are adjacent.
     """
+    from lendscore.operators.ordering import running_sums
     feats = list(features)
-    nb = knn_within_groups(minority, feats, k, group, cell_size=cell_size, seed=seed)
-    nb_count = nb.groupBy("__rid").agg(F.count(F.lit(1)).alias("__k"))
-    keyed = (minority.join(F.broadcast(quotas), group)
+    spark = minority.sparkSession
+    pts = (minority.groupBy(group, *carry, _features_array(feats).alias("__v"))
+           .agg(F.count(F.lit(1)).alias("__m"))
+           .withColumn("__rid", F.xxhash64(F.col(group), F.col("__v"))))
+    nb = _knn_arrays(pts.select("__rid", group, "__v"), k, group, cell_size, seed)
+    # Neighbour slots: copies of the point first, then each distinct
+    # neighbour for as many slots as it has copies.
+    own = pts.select("__rid", F.col("__m").alias("__mp"))
+    slots = (nb.join(pts.select(F.col("__rid").alias("__nb_rid"), F.col("__m").alias("__mq"),
+                                F.col("__v").alias("__y")), "__nb_rid")
+             .join(own, "__rid")
+             .withColumn("__hi", F.col("__mp") - 1 + F.sum("__mq").over(
+                 Window.partitionBy("__rid").orderBy("__nb_rank")
+                 .rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("__rid")
+             .agg(F.collect_list(F.struct((F.col("__hi") - F.col("__mq")).alias("lo"), F.col("__hi").alias("hi"),
+                                          F.col("__y").alias("y"))).alias("__nbrs")))
+    groups = sorted(quotas)
+    sizes = {r[0]: r[1] for r in pts.groupBy(group).agg(F.sum("__m")).collect()}
+    rows, off = [], 0
+    for i, g in enumerate(groups):
+        rows.append((g, i, int(quotas[g]), int(sizes.get(g, 0)), off, max(0, min(k, sizes.get(g, 0) - 1))))
+        off += sizes.get(g, 0)
+    meta = spark.createDataFrame(rows, f"{group} int, __gidx int, __q long, __mc long, __off long, __k int")
+    keyed = (pts.join(F.broadcast(meta), group)
              .withColumn("__key", F.col("__gidx").cast("double") + uniform_draw(seed, F.col("__rid"))))
-    ranked = global_rank(keyed, "__key", tiebreak=["__rid"])
-    in_group = F.col("rank") - F.col("__off")
-    n_new = (F.floor(F.col("__q") / F.col("__mc"))
-             + F.when(in_group < F.col("__q") % F.col("__mc"), 1).otherwise(0)).cast("int")
-    anchors = (ranked.withColumn("__n", n_new).where(F.col("__n") > 0)
-               .join(nb_count, "__rid")
-               .withColumn("__j", F.explode(F.sequence(F.lit(0), F.col("__n") - 1))))
-    anchors = (anchors
-               .withColumn("__nb_rank", (int_draw(seed, F.col("__k"), F.col("__rid"), F.col("__j"), F.lit(1)) + 1)
-                           .cast("int"))
-               .withColumn("__u", uniform_draw(seed, F.col("__rid"), F.col("__j"), F.lit(2))))
-    nb_feats = minority.select(F.col("__rid").alias("__nb_rid"), _features_array(feats).alias("__y"))
-    joined = (anchors.withColumn("__x", _features_array(feats))
-              .join(nb, ["__rid", "__nb_rank"]).join(nb_feats, "__nb_rid"))
-    new = F.zip_with(F.col("__x"), F.col("__y"), lambda x, y: x + F.col("__u") * (y - x))
-    return (joined.select(group, *carry, new.alias("__new"))
-            .select(group, *carry, *[F.col("__new")[i].alias(c) for i, c in enumerate(feats)]))
+    ranked = running_sums(keyed, "__key", ["__m"], tiebreak=["__rid"], inclusive=False)
+    before = F.col("cum___m") - F.col("__off")
+    extra = F.least(F.greatest(F.col("__q") % F.col("__mc") - before, F.lit(0)), F.col("__m"))
+    n_new = (F.floor(F.col("__q") / F.col("__mc")) * F.col("__m") + extra).cast("long")
+    seeds = (ranked.withColumn("__n", n_new).where((F.col("__n") > 0) & (F.col("__k") > 0))
+             .join(slots, "__rid", "left"))
+    # Two-level expansion: chunks first, spread over tasks, then rows.
+    chunked = (seeds.withColumn("__chunk", F.explode(F.sequence(F.lit(0), F.ceil(F.col("__n") / CHUNK_ROWS) - 1)))
+               .repartition("__rid", "__chunk"))
+    expanded = chunked.withColumn("__j", F.explode(F.sequence(
+        F.col("__chunk") * CHUNK_ROWS, F.least((F.col("__chunk") + 1) * CHUNK_ROWS, F.col("__n")) - 1)))
+    r = (int_draw(seed, F.col("__k"), F.col("__rid"), F.col("__j"), F.lit(1)) + 1).cast("long")
+    u = uniform_draw(seed, F.col("__rid"), F.col("__j"), F.lit(2))
+    picked = F.filter(F.col("__nbrs"), lambda e: (e["lo"] < F.col("__r")) & (F.col("__r") <= e["hi"]))[0]["y"]
+    y = F.when(F.col("__r") <= F.col("__m") - 1, F.col("__v")).otherwise(picked)
+    new = F.zip_with(F.col("__v"), F.col("__y"), lambda a, b: a + F.col("__u") * (b - a))
+    out = (expanded.withColumn("__r", r).withColumn("__u", u).withColumn("__y", y)
+           .select(group, *carry, new.alias("__new")))
+    return out.select(group, *carry, *[F.col("__new")[i].alias(c) for i, c in enumerate(feats)])
 
 
 @dataclass
@@ -189,12 +213,9 @@ def smote(df: DataFrame, features: Sequence[str], label: str, minority_value, k:
     need = n_maj - n_min
     if need <= 0 or n_min < 2:
         return base
-    keyed = row_key(df.where(F.col(label) == F.lit(minority_value)), df.columns)
-    minority = keyed.withColumn("__group", F.lit(0)).select("__rid", "__group",
-                                                            *[F.col(c).cast("double").alias(c) for c in feats])
-    quotas = df.sparkSession.createDataFrame([(0, 0, need, n_min, 0)],
-                                             "__group int, __gidx int, __q long, __mc long, __off long")
-    new = _synthesize(minority, quotas, feats, min(k, n_min - 1), seed, "__group", cell_size)
+    minority = (df.where(F.col(label) == F.lit(minority_value))
+                .select(F.lit(0).alias("__group"), *[F.col(c).cast("double").alias(c) for c in feats]))
+    new = _synthesize(minority, {0: need}, feats, min(k, n_min - 1), seed, "__group", cell_size)
     others = [c for c in df.columns if c not in feats and c != label]
     new = new.select(F.lit(minority_value).cast(df.schema[label].dataType).alias(label),
                      *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in others],
@@ -262,15 +283,9 @@ def kmeans_smote(df: DataFrame, features: Sequence[str], label: str = "label", m
         groups = [(c, m, q) for (c, m, _), q in zip(eligible, shares) if q > 0]
         minority = clustered.where(is_min).withColumn("__group", F.col("cluster"))
         minority = minority.where(F.col("cluster").isin([g[0] for g in groups]))
-    keyed = row_key(minority, df.columns)
-    keyed = keyed.select("__rid", "__group", "cluster", *feats)
-    rows, off = [], 0
-    for i, (g, m, q) in enumerate(sorted(groups)):
-        rows.append((int(g), i, int(q), int(m), off))
-        off += m
-    quotas = spark.createDataFrame(rows, "__group int, __gidx int, __q long, __mc long, __off long")
-    k_eff = min(k, min(m for _, m, _ in groups) - 1) if fallback else k
-    new = _synthesize(keyed, quotas, feats, max(k_eff, 1), seed, "__group", cell_size, carry=["cluster"])
+    minority = minority.select(F.col("__group").cast("int").alias("__group"), "cluster", *feats)
+    quotas = {int(g): int(q) for g, _, q in groups}
+    new = _synthesize(minority, quotas, feats, k, seed, "__group", cell_size, carry=["cluster"])
     others = [c for c in df.columns if c not in feats and c != label]
     new = new.select(F.lit(minority_value).cast(df.schema[label].dataType).alias(label),
                      *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in others],

@@ -134,3 +134,26 @@ def test_kmeans_smote_rows_carry_anchor_cluster(spark):
     df = spark.createDataFrame(rows, "label int, f1 double, f2 double")
     res = S.kmeans_smote(df, ["f1", "f2"], "label", 1, clusters=2, k=3)
     assert res.rows.where("synthetic and cluster is null").count() == 0
+
+
+def test_smote_with_many_exact_copies(spark):
+    # A heavy group of identical defaulters next to a few distinct ones.
+    rows = [("No", float(i), 0.0) for i in range(80)]
+    rows += [("Yes", 5.0, 5.0)] * 30 + [("Yes", 0.0, 1.0), ("Yes", 1.0, 0.0), ("Yes", 9.0, 9.0)]
+    df = spark.createDataFrame(rows, "Defaulter string, x double, y double")
+    out = S.smote(df, ["x", "y"], "Defaulter", "Yes", k=5)
+    new = [(r["x"], r["y"]) for r in out.where("synthetic").collect()]
+    assert len(new) == 80 - 33
+    distinct = [(0.0, 1.0), (1.0, 0.0), (9.0, 9.0)]
+    copies_rows = [p for p in new if p == (5.0, 5.0)]
+    # Each copy of (5, 5) has at least five copies as nearest neighbours, so
+    # every row it anchors is (5, 5) itself; other rows lie on segments.
+    assert len(copies_rows) >= 30
+    for p in new:
+        if p == (5.0, 5.0):
+            continue
+        assert any(abs((b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0])) < 1e-9
+                   for a in distinct for b in distinct + [(5.0, 5.0)] if a != b)
+    again = sorted((r["x"], r["y"]) for r in S.smote(df.repartition(4), ["x", "y"], "Defaulter", "Yes", k=5)
+                   .where("synthetic").collect())
+    assert again == sorted(new)
