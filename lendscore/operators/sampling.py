@@ -39,6 +39,7 @@ from lendscore.operators.ordering import global_rank
 
 MAX_BROADCAST_CELLS = 200_000
 MIN_CELL = 512
+OVERSIZE = 4
 
 
 def _features_array(features: Sequence[str]) -> F.Column:
@@ -58,18 +59,36 @@ def assign_cells(points: DataFrame, cell_size: int | None, seed: int) -> DataFra
     By default cells hold about sqrt(n) points (at least ``MIN_CELL``): the
     point-to-cell bound table then has n * sqrt(n) rows and each point is
     compared with a few cells of sqrt(n) points, so the exact search costs
-    O(n^1.5) rather than O(n^2).
+    O(n^1.5) rather than O(n^2).  Cells that k-means leaves more than
+    ``OVERSIZE`` times too large (concentrated data) are split again.
     """
     n = points.count()
     size = cell_size or max(MIN_CELL, math.ceil(math.sqrt(max(n, 1))))
     n_cells = max(1, math.ceil(n / max(size, 1)))
     if n_cells == 1:
         return points.withColumn("__cell", F.lit(0))
+    cells = _kmeans_cells(points, n_cells, seed)
+    sizes = {r[0]: r[1] for r in cells.groupBy("__cell").count().collect()}
+    big = {c: m for c, m in sizes.items() if m > OVERSIZE * size}
+    if not big:
+        return cells
+    # Each oversized cell gets its own k-means; sub-cell ids stay unique.
+    parts = [cells.where(~F.col("__cell").isin(list(big)))]
+    for c, m in big.items():
+        sub = _kmeans_cells(cells.where(F.col("__cell") == c).drop("__cell"), math.ceil(m / size), seed + 1)
+        parts.append(sub.withColumn("__cell", F.lit(n_cells * (c + 1)) + F.col("__cell")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _kmeans_cells(points: DataFrame, k: int, seed: int) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
     vec = points.withColumn("__vec", array_to_vector("__v"))
-    model = KMeans(k=n_cells, seed=seed, featuresCol="__vec", predictionCol="__cell", maxIter=20).fit(vec)
-    return model.transform(vec).drop("__vec")
+    model = KMeans(k=k, seed=seed, featuresCol="__vec", predictionCol="__cell", maxIter=20).fit(vec)
+    return model.transform(vec).drop("__vec").withColumn("__cell", F.col("__cell").cast("long"))
 
 
 def knn_within_groups(points: DataFrame, features: Sequence[str] | None, k: int, group: str = "__group",

@@ -157,3 +157,16 @@ def test_smote_with_many_exact_copies(spark):
     again = sorted((r["x"], r["y"]) for r in S.smote(df.repartition(4), ["x", "y"], "Defaulter", "Yes", k=5)
                    .where("synthetic").collect())
     assert again == sorted(new)
+
+
+def test_pruned_knn_with_concentrated_cells(spark):
+    # Most points sit in one tight blob, so k-means leaves an oversized cell.
+    rnd = random.Random(8)
+    rows = [(i, 0, rnd.gauss(0, 0.01), rnd.gauss(0, 0.01), 0.0) for i in range(240)]
+    rows += [(240 + i, 0, 5 + rnd.gauss(0, 1), 5 + rnd.gauss(0, 1), 1.0) for i in range(40)]
+    pts = spark.createDataFrame(rows, "__rid long, __group int, a double, b double, c double")
+    got = {}
+    for r in sorted(S.knn_within_groups(pts, ["a", "b", "c"], 3, cell_size=10).collect(),
+                    key=lambda r: (r["__rid"], r["__nb_rank"])):
+        got.setdefault(r["__rid"], []).append(r["__nb_rid"])
+    assert got == _brute(rows, 3)
