@@ -35,7 +35,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscore.functions.draws import int_draw, uniform_draw
-from lendscore.operators.ordering import global_rank
 
 MAX_BROADCAST_CELLS = 200_000
 MIN_CELL = 512
