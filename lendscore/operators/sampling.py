@@ -7,7 +7,10 @@ clusters where the minority is dense.
 
 Exact k-nearest-neighbour search without emitting all pairs of a group:
 
-* minority rows are cut into compact cells by k-means (about sqrt(n) rows
+* exact copies are collapsed into distinct points with multiplicities
+  (a partial-aggregated ``groupBy``), so a large group of identical rows
+  neither lands in one task nor pairs with itself;
+* minority points are cut into compact cells by k-means (about sqrt(n) rows
   each by default); each (group, cell) gets a centroid and a radius;
 * for a point p and a cell C, ``|p - c| - r`` bounds from below and
   ``|p - c| + r`` from above the distance from p to any point of C;

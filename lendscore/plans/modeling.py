@@ -34,7 +34,7 @@ from lendscore.operators.sampling import kmeans_smote
 from lendscore.operators.splitting import class_weights as weights_of
 from lendscore.operators.splitting import person_split, stratified_folds as folds_of
 from lendscore.operators.splitting import train_test_split as seeded_split
-from lendscore.session import default_output_root, scratch_path
+from lendscore.session import default_output_root, scratch_path, work_root
 from lendscore.sources import read_table, write_delimited_run
 from lendscore.sources.delimited import read_delimited
 from lendscore.sources.tables import read_run_table, write_run_table
@@ -70,6 +70,7 @@ def oversample(prepared: DataFrame, state: FeatureState, seed: int = 0) -> tuple
 
 
 def prepare_training(spark: SparkSession, tables_dir: str, seed: int = 0) -> TrainingData:
+    work_root(spark)  # checkpoints go to the session's shared folder
     rows = examples(spark, tables_dir)
     train_raw = rows.where(F.col("split") == "train")
     test_raw = rows.where(F.col("split") == "test")
@@ -247,6 +248,7 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 10, see
     only; the held-out fold's real rows are scored.  Written as the fold
     results table.
     """
+    work_root(spark)  # checkpoints go to the session's shared folder
     rows = examples(spark, tables_dir).where(F.col("split") == "train")
     persons = rows.groupBy("ID_NUMBER").agg(F.max("label").alias("label"))
     folds = folds_of(persons, "label", k=k, seed=seed).select("ID_NUMBER", "fold")
