@@ -2,7 +2,7 @@
 
 ``band(col, edges, labels)`` puts a value ``v`` in the label of the interval
 ``(edges[i], edges[i+1]]``.  Values at or below the first edge, above a
-finite last edge, and nulls get null.  MLlib's ``Bucketizer`` is left-closed,
+finite last edge, nulls and NaN get null.  MLlib's ``Bucketizer`` is left-closed,
 so the bands are written as a ``CASE`` chain that stays inside whole-stage
 code generation.
 """
@@ -22,6 +22,8 @@ def band(col: Column | str, edges: Sequence[float], labels: Sequence[str]) -> Co
     if len(edges) != len(labels) + 1:
         raise ValueError("band needs one more edge than labels")
     c = F.col(col) if isinstance(col, str) else col
+    # NaN compares above every number in Spark; treat it as missing.
+    c = F.nanvl(c.cast("double"), F.lit(None).cast("double"))
     expr = None
     for lo, hi, label in zip(edges[:-1], edges[1:], labels):
         cond = c > F.lit(float(lo))

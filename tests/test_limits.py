@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from lendscore.functions import risk_band, risk_tier, salary_band, salary_bracket
 from lendscore.operators import limits as LM
@@ -115,5 +114,16 @@ def test_limits_plan_has_broadcast_policy(golden_limits):
 
 
 def test_nan_is_not_a_band(spark):
-    df = spark.createDataFrame([(float("nan"),)], "v double").select(F.nanvl("v", F.lit(None)).alias("v"))
-    assert df.select(risk_tier("v")).collect()[0][0] is None
+    df = spark.createDataFrame([(float("nan"),)], "v double")
+    row = df.select(risk_tier("v"), risk_band("v"), salary_band("v")).collect()[0]
+    assert tuple(row) == (None, None, None)
+
+
+def test_exposure_by_band_adds_up(golden_limits):
+    rows = LM.exposure_by_band(golden_limits).collect()
+    assert sum(r["accounts"] for r in rows) == 11
+    assert sum(r["accepted"] for r in rows) == 6
+    total = sum(r["total_limit"] for r in rows)
+    assert math.isclose(total, 240000 + 320004 + 100000 + 15000 + 50000.5 + 400000)
+    nulls = [r for r in rows if r["salary_band"] is None]
+    assert nulls and all(r["accepted"] == 0 for r in nulls)
