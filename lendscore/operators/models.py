@@ -129,7 +129,9 @@ def predict(kind: str, model, df: DataFrame, features: Sequence[str], keep: Sequ
         prob = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0))
         status = F.when(prob > 0.5, 1).otherwise(0).cast("int")
     else:
-        prob = vector_to_array("probability")[1]
+        # A model fitted on one class only has a one-entry probability vector;
+        # the unseen class then has probability 0.
+        prob = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
         status = F.when(prob > 0.5, 1).otherwise(0).cast("int")
     return scored.select(*[F.col(k) for k in keep], prob.alias("default_prob"), status.alias("predicted_status"))
 

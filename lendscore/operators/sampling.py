@@ -230,19 +230,19 @@ def smote(df: DataFrame, features: Sequence[str], label: str, minority_value, k:
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     n_min = counts.get(minority_value, 0)
     n_maj = sum(v for key, v in counts.items() if key != minority_value)
-    base = df.withColumn("synthetic", F.lit(False))
+    others = [c for c in df.columns if c not in feats and c != label]
+    base = df.select(label, *others, *[F.col(c).cast("double").alias(c) for c in feats],
+                     F.lit(False).alias("synthetic"))
     need = n_maj - n_min
     if need <= 0 or n_min < 2:
         return base
     minority = (df.where(F.col(label) == F.lit(minority_value))
                 .select(F.lit(0).alias("__group"), *[F.col(c).cast("double").alias(c) for c in feats]))
     new = _synthesize(minority, {0: need}, feats, min(k, n_min - 1), seed, "__group", cell_size)
-    others = [c for c in df.columns if c not in feats and c != label]
     new = new.select(F.lit(minority_value).cast(df.schema[label].dataType).alias(label),
                      *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in others],
                      *[F.col(c) for c in feats], F.lit(True).alias("synthetic"))
-    cast_base = base.select(label, *others, *[F.col(c).cast("double").alias(c) for c in feats], "synthetic")
-    return cast_base.unionByName(new.select(*cast_base.columns))
+    return base.unionByName(new.select(*base.columns))
 
 
 def kmeans_smote(df: DataFrame, features: Sequence[str], label: str = "label", minority_value=1,
