@@ -83,6 +83,21 @@ def prepare_training(spark: SparkSession, tables_dir: str, seed: int = 0) -> Tra
     return TrainingData(state, train, test, over, fallback)
 
 
+FIT_MEMORY_BYTES = 700_000_000
+
+
+def fit_workers(spark: SparkSession, tasks: int) -> int:
+    """How many MLlib fits to run at once from the driver.
+
+    Each fit (a 1,000-tree forest above all) holds its own aggregation
+    buffers in the driver's heap, so concurrency is bounded by the heap as
+    well as by the cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    heap = int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
+    return max(1, min(tasks, max(1, cores * 3 // 4), heap // FIT_MEMORY_BYTES))
+
+
 def _test_predictions(kind: str, model, data: TrainingData) -> DataFrame:
     return predict(kind, model, data.test, data.state.columns, ID_COLUMNS + ["label"]).select(
         "ACCOUNT_NUM", "ID_NUMBER", F.col("label").cast("int"), "default_prob", "predicted_status")
@@ -231,7 +246,7 @@ def compare_models_holdout(spark: SparkSession, tables_dir: str, settings: Model
         pred = _test_predictions(kind, model, data)
         return kind, _metrics_long(pred, with_auc=kind != "linear_svm")
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=fit_workers(spark, len(MODEL_KINDS))) as pool:
         for kind, m in pool.map(one, MODEL_KINDS):
             for metric in ("accuracy", "precision_1", "recall_1", "f1_1", "hard_label_auc", "roc_auc"):
                 if metric in m:
@@ -275,7 +290,7 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 10, see
         return out
 
     results = []
-    with ThreadPoolExecutor(max_workers=min(k, 4)) as pool:
+    with ThreadPoolExecutor(max_workers=fit_workers(spark, k)) as pool:
         for part in pool.map(run, range(k)):
             results += part
     table = spark.createDataFrame(results, "model_name string, fold_idx int, f1 double")
