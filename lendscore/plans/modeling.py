@@ -222,7 +222,7 @@ def hard_vote_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared test rows, so each row's votes come from that row only.
     """
     data = prepare_training(spark, tables_dir)
-    with ThreadPoolExecutor(max_workers=len(VOTERS)) as pool:
+    with ThreadPoolExecutor(max_workers=fit_workers(spark, len(VOTERS))) as pool:
         models = dict(zip(VOTERS, pool.map(lambda k: fit_model(k, data.oversampled, data.state.columns), VOTERS)))
     out = assemble(data.test, data.state.columns)
     votes = F.lit(0)

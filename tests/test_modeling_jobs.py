@@ -98,3 +98,9 @@ def test_smote_job_balances_extract(spark, small):
     assert counts["Yes"] == counts["No"]
     clean = exploration.clean_exploration_extract(spark, small)
     assert out.where(~F.col("synthetic")).count() == clean.count()
+
+
+def test_fit_workers_bounded(spark):
+    n = modeling.fit_workers(spark, 10)
+    assert 1 <= n <= 10
+    assert modeling.fit_workers(spark, 1) == 1
