@@ -178,3 +178,30 @@ def test_keep_and_drop_columns_tolerate_messy_lists(spark):
     df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
     assert keep_columns(df, ["c", "a", "a", "zz"]).columns == ["a", "c"]
     assert drop_columns(df, ["b", "zz", "b"]).columns == ["a", "c"]
+
+
+def test_profile_features_golden(spark):
+    from lendscore.operators.profile import profile_features
+    master = spark.createDataFrame([
+        (1, "12345-1234567-1", dt.date(1980, 2, 15), " male", dt.date(2009, 2, 15), "IBG", "OFFICE",
+         dt.datetime(2018, 1, 1)),
+        (2, "1234512345671", dt.date(1980, 2, 15), "F", dt.date(2009, 2, 15), "Conventional", "RESIDENCE",
+         dt.datetime(2018, 6, 1)),
+        (3, "9999999999999", None, "U", None, "IBG", None, dt.datetime(2018, 6, 1)),
+    ], "cif_id long, ID_NUMBER string, date_of_birth date, gender string, relationship_start date, "
+       "BankingGroup string, ADDRESS_TYPE string, updated_at timestamp")
+    holdings = spark.createDataFrame([
+        (1, "1234512345671", "CREDIT_CARD", "Active ", dt.date(2018, 1, 1)),
+        (2, "12345-1234567-1", "CREDIT_CARD", "INACTIVE", dt.date(2018, 1, 1)),
+        (3, "1234512345671", "LOAN", "Closed ", dt.date(2018, 1, 1)),
+        (4, "1234512345671", "SMS_FACILITY", "ACTIVE", dt.date(2018, 1, 1)),
+        (5, "1234512345671", "POLICY", "ACTIVE", dt.date(2019, 3, 1)),
+    ], "holding_id long, ID_NUMBER string, product string, status string, opened_on date")
+    rows = {r["ID_NUMBER"]: r for r in profile_features(master, holdings, dt.date(2019, 2, 15)).collect()}
+    a = rows["1234512345671"]
+    assert a["gender"] == "F" and a["BankingGroup"] == "Conventional"      # the later record wins
+    assert abs(a["nowAge"] - 14245 / 365.25) < 1e-12
+    assert a["ACTIVE_CR_CARD"] == 1 and a["INACTIVE_CR_CARD"] == 1
+    assert a["NO_OF_LOANS"] == 0 and a["NO_OF_POLICIES"] == 0 and a["SMS_FACILITY"] == 1
+    b = rows["9999999999999"]
+    assert b["gender"] is None and b["nowAge"] is None and b["CURRENT_ACCT"] == 0
