@@ -205,3 +205,32 @@ def test_profile_features_golden(spark):
     assert a["NO_OF_LOANS"] == 0 and a["NO_OF_POLICIES"] == 0 and a["SMS_FACILITY"] == 1
     b = rows["9999999999999"]
     assert b["gender"] is None and b["nowAge"] is None and b["CURRENT_ACCT"] == 0
+
+
+def test_customer_360_one_row_per_account_under_skew(spark):
+    from lendscore import config
+    from lendscore.operators.profile import customer_360
+    cols = ["ACCOUNT_NUM", "ID_NUMBER", "BankingGroup", "ProductType"]
+    customers = spark.createDataFrame([("A1", "1111111111111", "IBG", "C")] * 2 + [("A2", "2222222222222", "IBG", "S")],
+                                      ", ".join(f"{c} string" for c in cols))
+    master = spark.createDataFrame([
+        (1, "11111-1111111-1", dt.date(1990, 1, 1), "M", dt.date(2010, 1, 1), "IBG", "OFFICE", dt.datetime(2018, 1, 1)),
+        (2, "1111111111111", dt.date(1990, 1, 1), "M", dt.date(2010, 1, 1), "IBG", "HOME", dt.datetime(2018, 2, 1))],
+        "cif_id long, ID_NUMBER string, date_of_birth date, gender string, relationship_start date, "
+        "BankingGroup string, ADDRESS_TYPE string, updated_at timestamp")
+    holdings = spark.createDataFrame([], "holding_id long, ID_NUMBER string, product string, status string, "
+                                         "opened_on date")
+    deposits = spark.createDataFrame([("A1", dt.date(2019, 1, 1), 10.0)], "ACCOUNT_NUM string, Month_deposit date, "
+                                                                         "Avg_Bal double")
+    # One hot account with many transactions, a few of them delivered twice.
+    txns = spark.createDataFrame([(i % 900, "A1", 101, dt.date(2019, 1, 1 + i % 28), 1.0) for i in range(1000)],
+                                 "txn_id long, ACCOUNT_NUM string, txn_code int, value_date date, amount double")
+    codes = spark.createDataFrame([(101, "ATM")], "txn_code int, channel string")
+    out = customer_360(customers, master, holdings, deposits, txns, codes, dt.date(2019, 2, 15)).collect()
+    assert sorted(r["ACCOUNT_NUM"] for r in out) == ["A1", "A2"]
+    a1 = {r["ACCOUNT_NUM"]: r for r in out}["A1"]
+    assert a1["ADDRESS_TYPE"] == "HOME" and a1["Avg_Bal_Month5"] == 10.0
+    assert a1["monthlyATM_amt"] == 900.0 and a1["CURRENT_ACCT"] == 0
+    a2 = {r["ACCOUNT_NUM"]: r for r in out}["A2"]
+    assert a2["nowAge"] is None and a2["dailyATM_amt"] is None and a2["CURRENT_ACCT"] is None
+    assert len(out[0]) == 2 + 13 + 6 + len(config.CHANNEL_FEATURES)
