@@ -1,7 +1,8 @@
 """Nearly equal embedding vectors, found with small-world graphs per shard.
 
 Vectors of one label are dealt to shards of bounded size, each with its own
-graph.  Every vector queries every shard of its label.  Beams are widened
+graph.  Every vector queries every shard of its label, so each pair of vectors has two
+chances to meet.  Beams are widened
 until an audit against brute force passes, and every link is confirmed by its
 cosine in double precision.
 """
@@ -22,7 +23,7 @@ from lendscore.llm.storage import store
 #: Vectors in a shard, on average.
 SHARD = 16_384
 #: First beam width, queries audited per shard, share of true links to find.
-BEAM, AUDITED, RECALL = 64, 64, 0.995
+BEAM, AUDITED, RECALL = 64, 256, 0.995
 #: Cosines in single precision differ from the exact ones by less.
 SLACK = 1e-4
 
@@ -86,17 +87,30 @@ def _search(least: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples():
-                nodes, own = np.frombuffer(r.nodes, np.int64), np.frombuffer(r.q_nodes, np.int64)
-                copies = np.frombuffer(r.copies, np.int64)
-                exact, queries = (np.frombuffer(x).reshape(len(n), -1) for x, n in ((r.vectors, nodes), (r.q_vectors, own)))
-                q, x = find_links(SmallWorld.from_bytes(r.graph), exact, queries, least)
-                other = own[q] != nodes[x]
-                q, x = q[other], x[other]
-                ids, at = np.unique(np.concatenate([own, nodes]), return_inverse=True)
-                root = _least_reachable(at[:len(own)][q], at[len(own):][x], len(ids))
-                yield pd.DataFrame({"node": own, "links": np.bincount(q, copies[x], len(own)).astype(np.int64), "root": own})
-                tied = np.flatnonzero(root != np.arange(len(ids)))
-                yield pd.DataFrame({"node": ids[tied], "links": 0, "root": ids[root[tied]]})
+                sides = []
+                for graph, nodes, copies, vectors in ((r.graph, r.nodes, r.copies, r.vectors),
+                                                      (r.graph2, r.nodes2, r.copies2, r.vectors2)):
+                    nodes = np.frombuffer(nodes, np.int64)
+                    sides.append((graph, nodes, np.frombuffer(copies, np.int64), np.frombuffer(vectors).reshape(len(nodes), -1)))
+                (graph, a, a_copies, a_vectors), (graph2, b, b_copies, b_vectors) = sides
+                # Both shards query each other: a link missed one way is found the other way.
+                y, x = find_links(SmallWorld.from_bytes(graph), a_vectors, b_vectors, least)
+                if r.shard != r.shard2:
+                    x2, y2 = find_links(SmallWorld.from_bytes(graph2), b_vectors, a_vectors, least)
+                else:
+                    x2, y2 = y, x
+                pairs = np.unique(np.concatenate([x, x2]) * len(b) + np.concatenate([y, y2]))
+                x, y = pairs // len(b), pairs % len(b)
+                other = a[x] != b[y]
+                x, y = x[other], y[other]
+                ids, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+                root = _least_reachable(at[:len(a)][x], at[len(a):][y], len(ids))
+                counted = [(a, np.bincount(x, b_copies[y], len(a)))]
+                if r.shard != r.shard2:
+                    counted.append((b, np.bincount(y, a_copies[x], len(b))))
+                for nodes, n in counted:
+                    yield pd.DataFrame({"node": nodes, "links": n.astype(np.int64),
+                                        "root": ids[root[np.searchsorted(ids, nodes)]]})
     return run
 
 
@@ -128,9 +142,9 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.98, id_col: str = "ve
     graphs = dealt.select("part", "shard", "node", "copies", "embedding").groupBy("part", "shard").applyInPandas(
         _build, "part string, shard long, graph binary, nodes binary, copies binary, vectors binary")
     graphs = store(spark, graphs, "graphs")
-    asked = graphs.select("part", F.col("nodes").alias("q_nodes"), F.col("vectors").alias("q_vectors"))
-    # One row holds a whole shard, so each gets a task of its own.
-    runs = graphs.join(asked, "part").repartition(F.col("part"), F.col("shard"), F.xxhash64("q_nodes"))
+    second = graphs.select("part", *(F.col(c).alias(f"{c}2") for c in graphs.columns if c != "part"))
+    # One row holds two whole shards, so each gets a task of its own.
+    runs = graphs.join(second, "part").filter("shard <= shard2").repartition("part", "shard", "shard2")
     found = store(spark, runs.mapInPandas(_search(least), "node long, links long, root long"), "vector-links")
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
