@@ -14,7 +14,7 @@ import numpy as np
 #: from, and links to far nodes that join tight groups to the rest.
 NEIGHBOURS, CANDIDATES, FAR_LINKS = 16, 48, 3
 #: Queries that walk together.
-TOGETHER = 512
+TOGETHER = 256
 
 
 class SmallWorld:
@@ -114,7 +114,9 @@ class SmallWorld:
             new[:, 1:][new[:, 1:] == new[:, :-1]] = -1
             new[seen[row, new]] = -1
             seen[row, new] = True
-            found = np.where(new >= 0, np.einsum("qd,qkd->qk", q[active], self.vectors[new]), -3)
+            found = np.full(new.shape, -3, np.float32)
+            r, c = np.nonzero(new >= 0)      # most neighbours have been seen before
+            found[r, c] = np.einsum("pd,pd->p", q[active[r]], self.vectors[new[r, c]])
             all_ids, all_sims = np.hstack([ids[active], new]), np.hstack([sims[active], found])
             all_spent = np.hstack([spent[active], new < 0])
             width = ids.shape[1]

@@ -32,7 +32,7 @@ def find_links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, least:
     """(query, node) pairs with a cosine of ``least`` or more; both inputs in double precision.
 
     The beam doubles for all queries while the audited ones miss links, and
-    for single queries while all that their beam holds are links.
+    grows fourfold for single queries while all that it holds are links.
     """
     scale = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
     units, nodes = scale(queries), scale(exact)
@@ -55,7 +55,7 @@ def find_links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, least:
             continue
         done = ~np.isin(q, todo[full])
         pairs.append((q[done], x[done]))
-        todo, beam = todo[full], beam * 2
+        todo, beam = todo[full], beam * 4
     return tuple(np.concatenate(p) for p in zip(*pairs)) if pairs else (np.empty(0, int), np.empty(0, int))
 
 
