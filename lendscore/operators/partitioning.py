@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-ROWS_PER_PARTITION = 200_000
+ROWS_PER_PARTITION = 20_000
 
 
 def right_sized(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """``df`` with one partition per core of the cluster, or more when there
-    are over ``ROWS_PER_PARTITION`` rows per core.
+    """``df`` with a partition per ``ROWS_PER_PARTITION`` rows at most.
 
-    Iterative fits make one pass over the data per step: fewer partitions
-    than cores leave cores idle (a forest grows on one thread), and many
-    near-empty partitions only add task overhead.  Only ``coalesce`` is
-    used, which never shuffles.
+    Iterative fits make one pass over the data per step, so near-empty
+    partitions only add task overhead.  The count follows from the rows alone,
+    so a seeded fit draws the same samples on any cluster.  Only ``coalesce``
+    is used, which never shuffles.
     """
     n = rows if rows is not None else df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    target = max(cores, -(-n // ROWS_PER_PARTITION))
+    target = max(1, -(-n // ROWS_PER_PARTITION))
     return df.coalesce(target) if target < df.rdd.getNumPartitions() else df

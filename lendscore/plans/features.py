@@ -81,6 +81,6 @@ def customer_360(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_O
 
     combined = PF.customer_360(t("customer_features"), t("customer_master"), t("product_holdings"),
                                t("deposit_balances"), t("account_txns"), t("txn_codes"), as_of)
-    root = output_root or default_output_root(spark)
+    root = output_root or default_output_root(spark, tables_dir)
     write_run_table(combined, root, "customer_360", as_of)
     return read_run_table(spark, root, "customer_360", as_of)

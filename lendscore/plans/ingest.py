@@ -51,7 +51,7 @@ def ingest_customer_extract(spark: SparkSession, extract_path: str, output_path:
     existing table is kept unless ``mode`` says otherwise) and the written
     table is returned.
     """
-    extract = read_delimited(spark, extract_path, customer_extract_schema(), sep=sep)
+    extract = read_delimited(spark, extract_path, customer_extract_schema(), sep=sep, multi_line=False)
     if output_path is None:
         return extract
     extract.write.mode(mode).parquet(output_path)

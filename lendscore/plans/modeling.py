@@ -15,10 +15,9 @@ keeps the cluster busy while small folds are scheduled.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,8 +117,7 @@ def _metrics_long(pred: DataFrame, with_auc: bool) -> dict[str, float]:
 
 
 def default_model_dir(spark: SparkSession, tables_dir: str) -> str:
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{default_output_root(spark)}/models/default_model-{tag}"
+    return f"{default_output_root(spark, tables_dir)}/models/default_model"
 
 
 def train_default_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
@@ -140,19 +138,18 @@ def train_default_model(spark: SparkSession, tables_dir: str, model_dir: str | N
              "weighted_f1"]
     rows = [(k, _f(m[k])) for k in order] + [("n_train", float(counts[0])), ("n_test", float(counts[1]))]
     metrics = spark.createDataFrame(rows, "metric string, value double")
-    root = output_root or default_output_root(spark)
+    root = output_root or default_output_root(spark, tables_dir)
     write_run_table(metrics, root, "default_model_metrics", as_of)
     return read_run_table(spark, root, "default_model_metrics", as_of)
 
 
-def load_or_train_default(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> ScoringModel:
-    """The saved production model; trained first when none is saved yet."""
+def load_default_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> ScoringModel:
+    """The newest saved production model; an error says so when there is none."""
     path = model_dir or default_model_dir(spark, tables_dir)
     try:
         return ScoringModel.load(spark, path)
-    except Exception:  # nothing saved at this location yet
-        train_default_model(spark, tables_dir, model_dir=path)
-        return ScoringModel.load(spark, path)
+    except FileNotFoundError as e:
+        raise FileNotFoundError(f"{e}; run train_default_model first or name the model's folder") from e
 
 
 def train_candidate(spark: SparkSession, tables_dir: str, kind: str, model_dir: str | None = None,
@@ -161,7 +158,7 @@ def train_candidate(spark: SparkSession, tables_dir: str, kind: str, model_dir:
     return its predictions for the real test rows."""
     data = data or prepare_training(spark, tables_dir)
     model = fit_model(kind, data.oversampled, data.state.columns, settings)
-    root = model_dir or f"{default_output_root(spark)}/models"
+    root = model_dir or f"{default_output_root(spark, tables_dir)}/models"
     ScoringModel(kind, data.state, model).save(f"{root}/{kind}")
     return _test_predictions(kind, model, data)
 
@@ -208,7 +205,7 @@ def export_test_predictions(spark: SparkSession, tables_dir: str, output_root: s
     data = prepare_training(spark, tables_dir)
     model = fit_model(PRODUCTION_MODEL, data.oversampled, data.state.columns)
     pred = _test_predictions(PRODUCTION_MODEL, model, data)
-    path = write_delimited_run(pred, output_root or default_output_root(spark), "test_predictions", as_of)
+    path = write_delimited_run(pred, output_root or default_output_root(spark, tables_dir), "test_predictions", as_of)
     return read_delimited(spark, path, pred.schema, sep=",")
 
 
@@ -274,55 +271,44 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 10, see
         fit_rows = rows.where(F.col("fold") != i)
         held = rows.where(F.col("fold") == i)
         state = fit_feature_state(fit_rows)
-        prepared = state.transform(fit_rows, keep=keep)
-        over, _ = oversample(prepared, state, seed)
-        return state, right_sized(over.checkpoint(eager=True)), state.transform(held, keep=keep)
-
-    def run(i):
-        state, over, held = fold_data(i)
-        out = []
-        for kind in models:
-            model = fit_model(kind, over, state.columns, settings)
-            pred = predict(kind, model, held, state.columns, keep)
-            p = pred.select("label", F.col("predicted_status").alias("prediction"))
-            rep = {r["class_name"]: r for r in EV.classification_report(p).collect()}
-            out.append((kind, i, float(rep["1"]["f1"])))
-        return out
-
-    results = []
-    with ThreadPoolExecutor(max_workers=fit_workers(spark, k)) as pool:
-        for part in pool.map(run, range(k)):
-            results += part
+        over, _ = oversample(state.transform(fit_rows, keep=keep), state, seed)
+        return state, right_sized(over.checkpoint(eager=True)), state.transform(held, keep=keep).cache()
+
+    def fit_and_score(kind, i):
+        state, over, held = folds_data[i]
+        pred = predict(kind, fit_model(kind, over, state.columns, settings), held, state.columns, keep)
+        rep = {r["class_name"]: r for r in EV.classification_report(
+            pred.select("label", F.col("predicted_status").alias("prediction"))).collect()}
+        return kind, i, float(rep["1"]["f1"])
+
+    # Small fits wait for job scheduling rather than for cores, so all of them
+    # share one pool, slowest first.  Only forests need much driver memory.
+    cores = spark.sparkContext.defaultParallelism
+    with ThreadPoolExecutor(cores) as pool, ThreadPoolExecutor(fit_workers(spark, k)) as forests:
+        folds_data = list(pool.map(fold_data, range(k)))
+        fits = [(forests if kind == "random_forest" else pool).submit(fit_and_score, kind, i)
+                for kind in sorted(models, key=lambda m: m != "gradient_boosting") for i in range(k)]
+        results = [f.result() for f in as_completed(fits)]
+    for _, _, held in folds_data:
+        held.unpersist()
+    rows.unpersist()
     table = spark.createDataFrame(results, "model_name string, fold_idx int, f1 double")
-    root = output_root or default_output_root(spark)
-    write_run_table(table, root, _fold_table(tables_dir), as_of)
-    return read_run_table(spark, root, _fold_table(tables_dir), as_of)
-
-
-def _fold_table(tables_dir: str) -> str:
-    return f"cv_fold_results-{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:10]}"
+    root = output_root or default_output_root(spark, tables_dir)
+    write_run_table(table, root, "cv_fold_results", as_of)
+    return read_run_table(spark, root, "cv_fold_results", as_of)
 
 
 def model_leaderboard(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF,
-                      output_root: str | None = None, recompute: bool = False) -> DataFrame:
+                      output_root: str | None = None, fold_results: DataFrame | None = None) -> DataFrame:
     """Mean cross-validated defaulter F1 per model, ranked (ties share a rank).
 
-    Reads the fold results table published by ``cross_validate_models`` for
-    the same tables and run date; runs the cross-validation when there is
-    none yet (or when ``recompute`` is set).
+    Ranks ``fold_results`` of an earlier ``cross_validate_models`` run if
+    given, and runs the cross-validation otherwise.
     """
     from pyspark.sql import Window
-    root = output_root or default_output_root(spark)
-    cv = None
-    if not recompute:
-        try:
-            cv = read_run_table(spark, root, _fold_table(tables_dir), as_of)
-            if cv.count() == 0:
-                cv = None
-        except Exception:  # no published fold results yet
-            cv = None
+    cv = fold_results
     if cv is None:
-        cv = cross_validate_models(spark, tables_dir, output_root=root, as_of=as_of)
+        cv = cross_validate_models(spark, tables_dir, output_root=output_root, as_of=as_of)
     means = cv.groupBy("model_name").agg(F.avg("f1").alias("mean_f1"))
     # One row per model: the ranking window covers five rows.
     return means.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_f1"))).cast("int"))
@@ -361,7 +347,7 @@ def kmeans_smote_oversample(spark: SparkSession, tables_dir: str, output_root: s
     result = kmeans_smote(prepared, state.columns, "label", 1, clusters=100, k=10)
     report = json.dumps({"fallback": result.fallback, "eligible_clusters": result.eligible_clusters})
     log.info("k-means SMOTE: %s", report)
-    root = output_root or default_output_root(spark)
+    root = output_root or default_output_root(spark, tables_dir)
     write_run_table(spark.createDataFrame([(report,)], "report string"), root, "oversample_report", as_of)
     return result.rows.select(*ID_COLUMNS, *state.columns, F.col("label").cast("int"), "synthetic", "cluster")
 
@@ -374,11 +360,11 @@ def score_customer_base(spark: SparkSession, tables_dir: str, as_of=config.DEFAU
     Writes the ``scores`` run table for ``as_of``; a rerun replaces it.
     """
     from lendscore.functions import risk_tier
-    model = load_or_train_default(spark, tables_dir, model_dir)
+    model = load_default_model(spark, tables_dir, model_dir)
     customers = (spark.read.parquet(customers_path) if customers_path
                  else read_table(spark, tables_dir, "customer_features"))
     scores = model.score(customers).withColumn("risk_category", risk_tier("default_prob"))
-    root = output_root or default_output_root(spark)
+    root = output_root or default_output_root(spark, tables_dir)
     write_run_table(scores, root, "scores", as_of)
     return read_run_table(spark, root, "scores", as_of)
 

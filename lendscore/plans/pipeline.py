@@ -20,7 +20,7 @@ from lendscore import config
 from lendscore.functions import risk_tier
 from lendscore.operators import limits as LM
 from lendscore.operators.income import proxy_income
-from lendscore.plans.modeling import default_model_dir, load_or_train_default, train_default_model
+from lendscore.plans.modeling import default_model_dir, load_default_model, train_default_model
 from lendscore.session import default_output_root
 from lendscore.sources import read_table
 from lendscore.sources.tables import read_run_table, write_run_table
@@ -58,9 +58,9 @@ def _policy(spark: SparkSession, policy_path: str | None) -> DataFrame | None:
 def monthly_limit_run(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_AS_OF,
                       model_dir: str | None = None, output_root: str | None = None,
                       policy_path: str | None = None) -> DataFrame:
-    """Monthly run with the saved model (trained first only when none is saved)."""
-    model = load_or_train_default(spark, tables_dir, model_dir)
-    return run_limits(spark, tables_dir, model, as_of, output_root or default_output_root(spark),
+    """Monthly run with the saved model (an error says so when none is saved)."""
+    model = load_default_model(spark, tables_dir, model_dir)
+    return run_limits(spark, tables_dir, model, as_of, output_root or default_output_root(spark, tables_dir),
                       _policy(spark, policy_path))
 
 
@@ -69,7 +69,7 @@ def train_and_decide(spark: SparkSession, tables_dir: str, as_of=config.DEFAULT_
                      policy_path: str | None = None) -> DataFrame:
     """Train and save the production model, then run the month with it."""
     from lendscore.operators.models import ScoringModel
-    root = output_root or default_output_root(spark)
+    root = output_root or default_output_root(spark, tables_dir)
     path = model_dir or default_model_dir(spark, tables_dir)
     train_default_model(spark, tables_dir, model_dir=path, output_root=root, as_of=as_of)
     model = ScoringModel.load(spark, path)

@@ -26,7 +26,7 @@ def declared_salary_profile(spark: SparkSession, tables_dir: str, output_root: s
     Written as delimited text with a header; the written rows are returned.
     """
     profile = L.declared_salary_profile(read_table(spark, tables_dir, "card_portfolio"))
-    path = write_delimited_run(profile, output_root or default_output_root(spark), "declared_salary_profile",
+    path = write_delimited_run(profile, output_root or default_output_root(spark, tables_dir), "declared_salary_profile",
                                as_of, sep=",")
     return read_delimited(spark, path, spark.createDataFrame([], PROFILE_SCHEMA).schema, sep=",")
 

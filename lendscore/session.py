@@ -8,7 +8,9 @@ temporary folder taken and set.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -53,12 +55,15 @@ def prepare_session(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir``; sets a fresh temporary folder only when
-    the session has none (local runs and tests).
+    Reads ``spark.checkpoint.dir``, which outlives the session.  Only a local
+    session without that setting takes a fresh temporary folder; on a cluster
+    the executors would not share it, so the setting is required there.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="lendscore-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
@@ -71,6 +76,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def default_output_root(spark: SparkSession) -> str:
-    """Where run outputs go when the caller gives no output folder."""
-    return os.path.join(work_root(spark), "outputs")
+def default_output_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where run outputs go when the caller gives no output folder: one folder per folder of tables."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
+    return os.path.join(work_root(spark), "outputs", tag)

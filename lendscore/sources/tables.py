@@ -1,16 +1,16 @@
 """Parquet tables of the lending book and the run outputs.
 
 Input tables live in one folder, one ``<name>.parquet`` per table.  Run
-outputs are parquet tables partitioned by ``as_of``; with dynamic partition
-overwrite, a rerun for the same date replaces only that date's partition.
+outputs are parquet tables with a folder per ``as_of`` date; a rerun for a date
+adds a new version there, and readers take the newest.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,24 +21,41 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def write_run_table(df: DataFrame, output_root: str, name: str, as_of) -> str:
-    """Write ``df`` as the ``as_of`` run of table ``name``; returns its path.
+def new_version(folder: str) -> str:
+    """A new subfolder of ``folder`` named by UTC time, so that names sort by age."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{folder.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
-    The table is partitioned by ``as_of``; only that partition is replaced.
-    """
+
+def newest_version(spark: SparkSession, folder: str) -> str:
+    """The newest subfolder that was written to the end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [f.getPath().getName() for f in fs.listStatus(path) if f.isDirectory()] if fs.exists(path) else []
+    for name in sorted((n for n in found if n.startswith("v")), reverse=True):
+        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")):
+            return f"{folder}/{name}"
+    raise FileNotFoundError(f"nothing has been written under {folder}")
+
+
+def run_folder(output_root: str, name: str, as_of) -> str:
+    """Folder of all versions of the ``as_of`` run of table ``name``."""
     if isinstance(as_of, _dt.datetime):
         as_of = as_of.date()
-    path = f"{output_root.rstrip('/')}/{name}"
-    (df.withColumn("as_of", F.lit(str(as_of)))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("as_of")
-       .parquet(path))
+    return f"{output_root.rstrip('/')}/{name}/as_of={as_of}"
+
+
+def write_run_table(df: DataFrame, output_root: str, name: str, as_of) -> str:
+    """Write ``df`` as the ``as_of`` run of table ``name``; returns the written folder.
+
+    A rerun adds a version that readers take from then on, also when it is
+    empty.  Results that were read before stay readable.
+    """
+    path = new_version(run_folder(output_root, name, as_of))
+    df.write.parquet(path)
     return path
 
 
 def read_run_table(spark: SparkSession, output_root: str, name: str, as_of) -> DataFrame:
-    path = f"{output_root.rstrip('/')}/{name}"
-    return (spark.read.parquet(path)
-            .where(F.col("as_of") == F.lit(str(as_of)))
-            .drop("as_of"))
+    """The newest version of the ``as_of`` run of table ``name``."""
+    return spark.read.parquet(newest_version(spark, run_folder(output_root, name, as_of)))
