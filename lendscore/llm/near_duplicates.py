@@ -26,7 +26,7 @@ SKETCH = 32
 SHARED = 12
 #: Rounds in which each list links only to one member before the lists'
 #: remaining pairs are formed.
-STAR_ROUNDS = 2
+STAR_ROUNDS = 1
 
 
 def shingle_hashes(text: str | None, width: int) -> np.ndarray:
