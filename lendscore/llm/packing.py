@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendscore.llm.byte_pair_encoding import WORDS, load_encoder
+from lendscore.llm.byte_pair_encoding import WORDS, BytePairEncoder
 from lendscore.llm.storage import store
 
 #: Buckets of the hashed token counts, dimensions of the curve, bits of each.
@@ -35,7 +35,7 @@ def fast_encoder(path: str) -> tiktoken.Encoding:
     It takes a token's id for the rank of its merge, so ids must follow the
     merges, as they do in byte-level vocabularies.
     """
-    tables = load_encoder(path)
+    tables = BytePairEncoder(path)      # not kept: only the library's own tables stay in memory
     if (np.diff(tables.made) <= 0).any():
         raise ValueError(f"token ids of {path} don't follow the order of its merges")
     ranks = {t: i for i, t in enumerate(tables.tokens) if t}
@@ -83,12 +83,12 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def _tokens_udf(path: str, end_id: int):
+def _tokens_udf(path: str, end_id: int, width: str):
     kind = T.StructType([T.StructField("key", T.LongType()), T.StructField("ids", T.BinaryType())])
 
     @F.pandas_udf(kind)
     def tokens(texts: pd.Series) -> pd.DataFrame:
-        encoder, width = fast_encoder(path), id_type(path)
+        encoder = fast_encoder(path)
         ids = [np.array(encoder.encode(t or "", allowed_special="all") + [end_id], width) for t in texts]
         points = np.array([curve_point(i) for i in ids]).reshape(-1, DIMENSIONS)
         return pd.DataFrame({"key": hilbert_keys(points), "ids": [i.tobytes() for i in ids]})
@@ -97,7 +97,7 @@ def _tokens_udf(path: str, end_id: int):
 
 def id_type(path: str) -> str:
     """The smallest unsigned integer that holds every id of the vocabulary."""
-    return "<u2" if load_encoder(path).size <= 1 << 16 else "<u4"
+    return "<u2" if BytePairEncoder(path).size <= 1 << 16 else "<u4"
 
 
 def lay_out(lengths: np.ndarray, total: int, size: int) -> list[tuple[int, int, int, int, int]]:
@@ -132,10 +132,10 @@ def pack_documents(docs: DataFrame, path: str, end_id: int, size: int = 2048, id
     have none: each row is packed.  Other columns are ignored, and an empty
     table gives no pieces.
     """
+    width = id_type(path)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    coded = docs.select("id", _tokens_udf(path, end_id)("text").alias("t")).select("id", "t.*")
+    coded = docs.select("id", _tokens_udf(path, end_id, width)("text").alias("t")).select("id", "t.*")
     coded = store(docs.sparkSession, coded, "token-ids")
-    width = id_type(path)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
