@@ -1,8 +1,8 @@
 """Toxicity by compression distance to two zstandard dictionaries.
 
-One dictionary is trained on toxic texts and one on ordinary texts.  A window
-that the toxic dictionary shortens well beyond the ordinary one holds language
-that only toxic texts share.  A window is the beginning of one word, so that
+One dictionary is trained on toxic texts and one on ordinary texts, each without
+the windows that lean to the other side.  A window that the toxic dictionary
+shortens well beyond the ordinary one holds language that toxic texts share.  A window is the beginning of one word, so that
 endings don't hide a word, and is spread to 32 bytes by a digest, so that one
 match outweighs zstandard's fixed costs and parts of words never match.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -34,8 +35,13 @@ ORDINARY_WINDOWS, TOXIC_WINDOWS = 20_000, 1_000
 TRAINING_TEXTS = 3_000
 #: Bytes by which the toxic dictionary must shorten a window.
 MARGIN = 9
-#: Counts of toxic windows told apart by the calibration.
-COUNTED = 20
+#: A window leans to toxic texts if its share of them is this many times its
+#: share of ordinary texts, and at least so many toxic texts hold it.
+LEAN, LEAST_TEXTS = 6, 5
+#: Words in which an ordinary text may well hold a toxic window by chance.
+CHANCE_WORDS = 500
+#: Steps of toxic density told apart by the calibration: quarters, from 0.
+STEPS_PER_WINDOW, STEPS = 4, 80
 
 
 def windows(text: str | None) -> list[str]:
@@ -57,6 +63,13 @@ def train(texts: list[list[str]], size: int) -> bytes:
     return zstandard.train_dictionary(size * 32, samples, k=32, d=8).as_bytes()
 
 
+def leaning_windows(ordinary: list[list[str]], toxic: list[list[str]]) -> set[str]:
+    """Windows typical of toxic texts; both kinds are given as distinct windows of each text."""
+    usual, rude = (Counter(w for t in texts for w in t) for texts in (ordinary, toxic))
+    return {w for w, n in rude.items()
+            if n >= LEAST_TEXTS and n * (len(ordinary) + 1) > LEAN * (usual[w] + 1) * (len(toxic) + 1)}
+
+
 class WindowJudge:
     """Compares compressed lengths of windows under both dictionaries."""
 
@@ -73,13 +86,13 @@ class WindowJudge:
         data.precompute_compress(compression_params=settings)
         return zstandard.ZstdCompressor(compression_params=settings, dict_data=data)
 
-    def toxic_windows(self, text: str | None) -> int:
-        """How many windows lie closer to toxic texts."""
+    def toxic_windows(self, text: str | None) -> tuple[int, int]:
+        """How many windows lie closer to toxic texts, and how many there are."""
         found = windows(text)
         for w in set(found) - self.known.keys():
             ordinary, toxic = (len(c.compress(spread(w))) for c in self.compressors)
             self.known[w] = ordinary - toxic >= MARGIN
-        return sum(map(self.known.__getitem__, found))
+        return sum(map(self.known.__getitem__, found)), len(found)
 
 
 @lru_cache(maxsize=1)
@@ -99,7 +112,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, part: Col
     ``learn`` says by the column ``id`` which labelled rows may be learned from
     and ``part`` deals those out to parts 0 to 3: parts 1 to 3 train the
     dictionaries, on TRAINING_TEXTS texts of each kind at most, and all of part
-    0 calibrates how many toxic windows mean what probability.
+    0 calibrates what density of toxic windows means what probability.
 
     One row per input row, whatever its id; other columns are ignored.  Null
     and empty texts have no windows and are scored too.  Null labels are left
@@ -109,26 +122,30 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, part: Col
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     known = known.filter(F.col("label").isNotNull() & learn).withColumn("part", part)
-    dictionaries = []
-    for label, size in ((0, ORDINARY_WINDOWS), (1, TOXIC_WINDOWS)):
+    texts = []
+    for label in (0, 1):
         chosen = (known.filter((F.col("part") > 0) & (F.col("label") == label))
                   .orderBy(F.xxhash64("id"), "id").limit(TRAINING_TEXTS))
-        texts = docs.join(F.broadcast(chosen.select("id")), "id").select(_distinct_windows("text").alias("w"))
-        dictionaries.append(train([r.w for r in texts.collect()], size))
-
-    @F.pandas_udf(T.LongType())
-    def count(texts: pd.Series) -> pd.Series:
+        found = docs.join(F.broadcast(chosen.select("id")), "id").select(_distinct_windows("text").alias("w"))
+        texts.append([r.w for r in found.collect()])
+    lean = leaning_windows(*texts)
+    dictionaries = [train([[w for w in t if w not in lean] for t in texts[0]], ORDINARY_WINDOWS),
+                    train([[w for w in t if w in lean] for t in texts[1]], TOXIC_WINDOWS)]
+
+    @F.pandas_udf("toxic_windows long, windows long")
+    def count(texts: pd.Series) -> pd.DataFrame:
         judge = load_judge(*dictionaries)
-        return pd.Series([judge.toxic_windows(t) for t in texts], dtype="int64")
+        return pd.DataFrame([judge.toxic_windows(t) for t in texts], columns=["toxic_windows", "windows"])
 
-    counts = store(spark, docs.select("id", count("text").alias("toxic_windows")), "toxic-windows")
-    level = F.least("toxic_windows", F.lit(COUNTED))
+    counts = store(spark, docs.select("id", count("text").alias("c")).select("id", "c.*"), "toxic-windows")
+    density = F.col("toxic_windows") / (1 + F.col("windows") / CHANCE_WORDS)
+    level = F.least(F.round(density * STEPS_PER_WINDOW), F.lit(STEPS)).cast("int")
     seen = (counts.join(known.filter("part = 0"), "id").groupBy(level.alias("level"))
             .agg(F.avg("label").alias("y"), F.count("*").alias("w")).orderBy("level").collect())
     if seen:
         steps, values = isotonic(*(np.array([r[k] for r in seen], float) for k in ("level", "y", "w")))
-        curve = np.interp(np.arange(COUNTED + 1), steps, values)
+        curve = np.interp(np.arange(STEPS + 1), steps, values)
     else:
-        curve = np.zeros(COUNTED + 1)
+        curve = np.zeros(STEPS + 1)
     return counts.select(F.col("id").alias(id_col), "toxic_windows",
-                         F.element_at(F.lit([float(v) for v in curve]), (level + 1).cast("int")).alias("score"))
+                         F.element_at(F.lit([float(v) for v in curve]), level + 1).alias("score"))

@@ -138,6 +138,14 @@ def test_quality_on_held_out_texts(spark, empty):
     assert quality_classifier.quality_scores(empty, labels, F.lit(True), F.lit(1), label_col="label").count() == 0
 
 
+def test_windows_that_lean_to_toxic_texts():
+    ordinary = [["the", "odd"]] * 5 + [["the"]] * 95
+    toxic = [["the", "odd", "rude"]] * 8 + [["the", "rare"]] * 2
+    # "odd" is in 5% of ordinary and 80% of toxic texts; "rare" is in too few texts to tell.
+    assert toxicity.leaning_windows(ordinary, toxic) == {"odd", "rude"}
+    assert toxicity.leaning_windows([], []) == set()
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     """The insults are made up."""
     insults = ["grobnik", "flurzak", "mizzelpot"]
