@@ -48,21 +48,14 @@ class OneHotLevels:
         return cls(levels=json.loads(text))
 
 
-def fit_one_hot(df: DataFrame, columns: Sequence[str] = tuple(config.CATEGORICAL_PREDICTORS),
-                max_levels: int = 1000) -> OneHotLevels:
+def fit_one_hot(df: DataFrame, columns: Sequence[str] = tuple(config.CATEGORICAL_PREDICTORS)) -> OneHotLevels:
     """Distinct non-null values per column, sorted by code point.
 
-    ``collect_set`` is partially aggregated; ``max_levels`` guards against a
-    high-cardinality column being taken for a categorical.
+    ``collect_set`` is partially aggregated, so only the levels themselves,
+    which become columns, reach the driver.
     """
     row = df.agg(*[F.collect_set(c).alias(c) for c in columns]).collect()[0]
-    levels = {}
-    for c in columns:
-        values = sorted(str(v) for v in row[c])
-        if len(values) > max_levels:
-            raise ValueError(f"column {c} has {len(values)} levels, above {max_levels}")
-        levels[c] = values
-    return OneHotLevels(levels)
+    return OneHotLevels({c: sorted(str(v) for v in row[c]) for c in columns})
 
 
 def apply_one_hot(df: DataFrame, levels: OneHotLevels, keep: Sequence[str] = (),

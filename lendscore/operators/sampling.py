@@ -265,13 +265,8 @@ def kmeans_smote(df: DataFrame, features: Sequence[str], label: str = "label", m
     power = float(len(feats) if density_power is None else density_power)
     spark = df.sparkSession
     vec = VectorAssembler(inputCols=feats, outputCol="__vec").transform(df)
-    # k-means needs at least as many distinct points as clusters; only a
-    # small input can have fewer, so only then are distinct points counted.
-    n_rows = vec.count()
-    k_clusters = clusters
-    if n_rows < 1000 * clusters:
-        k_clusters = min(clusters, df.select(*feats).distinct().count())
-    k_clusters = max(1, k_clusters)
+    # k-means needs at least as many distinct points as clusters.
+    k_clusters = max(1, df.select(*feats).distinct().limit(clusters).count())
     model = KMeans(k=k_clusters, seed=seed, featuresCol="__vec", predictionCol="cluster", maxIter=20).fit(vec)
     # Reused for the cluster statistics, the minority rows and the output.
     clustered = (model.transform(vec).drop("__vec").withColumn("cluster", F.col("cluster").cast("int"))
