@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import random
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml import classification as C
 from pyspark.ml import regression as R
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ _LOADERS = {
     "linear_svm": C.LinearSVCModel,
     "random_forest": C.RandomForestClassificationModel,
     "gradient_boosting": C.GBTClassificationModel,
-    "subsampled_boosting": R.GBTRegressionModel,
+    "subsampled_boosting": PipelineModel,
     "mlp": C.MultilayerPerceptronClassificationModel,
 }
 
@@ -54,7 +56,7 @@ class ModelSettings:
     boosting_rate: float = 0.1
     small_boosting_trees: int = 10
     small_boosting_depth: int = 5
-    small_boosting_columns: str = "0.3"
+    small_boosting_columns: float = 0.3
     mlp_hidden: tuple = (25, 5)
     mlp_seed: int = 125
     mlp_max_iter: int = 100
@@ -105,10 +107,7 @@ def fit_model(kind: str, df: DataFrame, features: Sequence[str], settings: Model
                               lossType="logistic", seed=0, labelCol=label, checkpointInterval=-1)
         return est.fit(data)
     if kind == "subsampled_boosting":
-        est = R.GBTRegressor(lossType="squared", maxIter=s.small_boosting_trees, maxDepth=s.small_boosting_depth,
-                             stepSize=s.boosting_rate, featureSubsetStrategy=s.small_boosting_columns,
-                             seed=0, labelCol=label, checkpointInterval=-1)
-        return est.fit(data)
+        return _fit_column_boosting(data, len(features), s, label)
     if kind == "mlp":
         layers = [len(features), *s.mlp_hidden, 2]
         est = C.MultilayerPerceptronClassifier(layers=layers, seed=s.mlp_seed, maxIter=s.mlp_max_iter,
@@ -117,6 +116,30 @@ def fit_model(kind: str, df: DataFrame, features: Sequence[str], settings: Model
     raise ValueError(f"unknown model kind {kind}")
 
 
+def _fit_column_boosting(data: DataFrame, n_features: int, s: ModelSettings, label: str) -> PipelineModel:
+    """Boosted regression trees, each grown on its own seeded share of the columns.
+
+    A tree fits what the trees before it left unexplained.  The trees, their
+    columns and the weighted sum form one pipeline, so they are saved together.
+    """
+    base = float(data.agg(F.avg(label)).collect()[0][0] or 0.0)
+    n_columns = max(1, int(s.small_boosting_columns * n_features))
+    data = data.withColumn("boosted", F.lit(base))
+    stages = []
+    for i in range(s.small_boosting_trees):
+        columns = sorted(random.Random(i).sample(range(n_features), n_columns))
+        slicer = VectorSlicer(inputCol="features", outputCol=f"columns_{i}", indices=columns)
+        data = slicer.transform(data).withColumn("residual", F.col(label) - F.col("boosted"))
+        tree = R.DecisionTreeRegressor(featuresCol=f"columns_{i}", labelCol="residual", predictionCol=f"tree_{i}",
+                                       maxDepth=s.small_boosting_depth, seed=i).fit(data)
+        data = tree.transform(data).withColumn("boosted", F.col("boosted") + s.boosting_rate * F.col(f"tree_{i}"))
+        stages += [slicer, tree]
+    total = " + ".join(f"tree_{i}" for i in range(s.small_boosting_trees))
+    stages.append(SQLTransformer(
+        statement=f"SELECT *, {base!r}D + {s.boosting_rate!r}D * ({total}) AS prediction FROM __THIS__"))
+    return PipelineModel(stages)
+
+
 def predict(kind: str, model, df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus ``default_prob`` (null for the SVM) and
     ``predicted_status`` (1 when the probability is above 0.5; the SVM's

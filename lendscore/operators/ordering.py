@@ -26,13 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
 
 
 def _buckets_for(n: int, buckets: int | None) -> int:
     if buckets:
         return buckets
-    return int(min(MAX_BUCKETS, max(8, math.ceil(n / ROWS_PER_BUCKET))))
+    return max(8, math.ceil(n / ROWS_PER_BUCKET))
 
 
 def running_sums(df: DataFrame, key: str, values: Sequence[str], descending: bool = False,
@@ -63,7 +62,7 @@ def running_sums(df: DataFrame, key: str, values: Sequence[str], descending: boo
     schema = "__bucket int, " + ", ".join(f"__off_{i} {df.schema[v].dataType.simpleString()}"
                                           for i, v in enumerate(values))
     offsets = spark.createDataFrame(rows, schema) if rows else spark.createDataFrame([], schema)
-    # One row per range: at most MAX_BUCKETS rows, so the broadcast is bounded.
+    # One row per range of ROWS_PER_BUCKET rows, so the broadcast stays small.
     out = bucketed.join(F.broadcast(offsets), "__bucket", "left")
     order = [F.col("__sk").asc()] + [F.col(t) for t in tiebreak]
     frame = Window.partitionBy("__bucket").orderBy(*order)

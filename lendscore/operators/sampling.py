@@ -5,24 +5,15 @@ nearest minority neighbours (Chawla et al., 2002).  k-means SMOTE (Last,
 Douzas and Bacao, 2017) first clusters all rows and generates only inside
 clusters where the minority is dense.
 
-Exact k-nearest-neighbour search without emitting all pairs of a group:
-
-* exact copies are collapsed into distinct points with multiplicities
-  (a partial-aggregated ``groupBy``), so a large group of identical rows
-  neither lands in one task nor pairs with itself;
-* minority points are cut into compact cells by k-means (about sqrt(n) rows
-  each by default); each (group, cell) gets a centroid and a radius;
-* for a point p and a cell C, ``|p - c| - r`` bounds from below and
-  ``|p - c| + r`` from above the distance from p to any point of C;
-* taking cells in order of the lower bound until they hold k other points
-  gives an upper bound U on p's k-th neighbour distance, and only cells whose
-  lower bound is at most U can hold a neighbour;
-* exact distances are computed to the points of those cells only.
-
-The result is exact (triangle inequality); the pruning only changes how
-many candidate pairs are examined.  Points are matched to cells with a
-broadcast of the cell table, whose size is n / ``cell_size`` rows and is
-checked before broadcasting.
+Exact nearest neighbours, without a row for each pair:
+
+* exact copies are collapsed into distinct points with multiplicities, so a
+  large group of identical rows neither lands in one task nor pairs with itself;
+* the points of a group are dealt into blocks of about ``BLOCK_POINTS``, and
+  each task compares one block with one other in NumPy;
+* only a point's k best of a block are shuffled, with the sum of its distances.
+
+The work grows with the square of a group's distinct points, in even pieces.
 
 All draws are seeded hashes of row keys, so results do not depend on
 partitioning.
@@ -34,132 +25,102 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscore.functions.draws import int_draw, uniform_draw
+from lendscore.session import work_root
 
-MAX_BROADCAST_CELLS = 200_000
-MIN_CELL = 512
-OVERSIZE = 4
+BLOCK_POINTS = 2048
 
 
 def _features_array(features: Sequence[str]) -> F.Column:
     return F.array(*[F.col(c).cast("double") for c in features])
 
 
-def _array_dist(a: F.Column, b: F.Column) -> F.Column:
-    """Euclidean distance between two equal-length double arrays."""
-    sq = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
+def compare_blocks(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k nearest points of one block for each point of another.
 
+    Rows with ``asks`` are the points that look for neighbours.  ``far`` sums
+    the distances to all rows of the other block, copies included.
+    """
+    asking = pdf[pdf["asks"]]
+    others = pdf[~pdf["asks"]].sort_values("__rid")   # a stable sort then breaks ties by id
+    a, b = np.stack(asking["__v"].to_numpy()), np.stack(others["__v"].to_numpy())
+    ids, copies = others["__rid"].to_numpy(), others["__m"].to_numpy()
+    near_ids, near_distances, far = [], [], []
+    for at in range(0, len(a), 256):
+        part = a[at:at + 256]
+        squares = np.zeros((len(part), len(b)))
+        for column in range(a.shape[1]):
+            squares += np.subtract.outer(part[:, column], b[:, column]) ** 2
+        distances = np.sqrt(squares)
+        far.extend(distances @ copies)
+        distances[asking["__rid"].to_numpy()[at:at + 256, None] == ids] = np.inf
+        for row, best in zip(distances, np.argsort(distances, axis=1, kind="stable")[:, :k]):
+            best = best[row[best] < np.inf]
+            near_ids.append(ids[best])
+            near_distances.append(row[best])
+    return pd.DataFrame({"__rid": asking["__rid"].to_numpy(), "far": far, "ids": near_ids,
+                         "distances": near_distances})
+
+
+def nearest_points(points: DataFrame, k: int, group: str = "__group", block_points: int = BLOCK_POINTS) -> DataFrame:
+    """The k nearest other points of each point inside its group, exactly.
+
+    ``points`` has ``__rid``, ``group``, the features ``__v`` and the number
+    of copies ``__m``.  Returns ``__rid``, ``far`` (the sum of its distances to
+    all rows of the group) and ``near`` (distance and id, nearest first, ties
+    by id; fewer than k in a small group).
+    """
+    blocks = points.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block_points).alias("blocks"))
+    dealt = (points.join(blocks, group)
+             .withColumn("own", F.pmod(F.xxhash64("__rid"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumn("side", F.explode(F.array(
+                 F.struct(F.col("own").alias("a"), F.col("other").alias("b"), F.lit(True).alias("asks")),
+                 F.struct(F.col("other").alias("a"), F.col("own").alias("b"), F.lit(False).alias("asks")))))
+             .select(group, "side.*", "__rid", "__v", "__m"))
 
-def assign_cells(points: DataFrame, cell_size: int | None, seed: int) -> DataFrame:
-    """Add ``__cell`` to points with a ``__v`` feature array: a k-means cell
-    of about ``cell_size`` points.
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf["asks"].all() or not pdf["asks"].any():   # hashing left one block empty
+            return pd.DataFrame()
+        return compare_blocks(pdf, k)
 
-    By default cells hold about sqrt(n) points (at least ``MIN_CELL``): the
-    point-to-cell bound table then has n * sqrt(n) rows and each point is
-    compared with a few cells of sqrt(n) points, so the exact search costs
-    O(n^1.5) rather than O(n^2).  Cells that k-means leaves more than
-    ``OVERSIZE`` times too large (concentrated data) are split again.
-    """
-    n = points.count()
-    size = cell_size or max(MIN_CELL, math.ceil(math.sqrt(max(n, 1))))
-    n_cells = max(1, math.ceil(n / max(size, 1)))
-    if n_cells == 1:
-        return points.withColumn("__cell", F.lit(0))
-    cells = _kmeans_cells(points, n_cells, seed)
-    sizes = {r[0]: r[1] for r in cells.groupBy("__cell").count().collect()}
-    big = {c: m for c, m in sizes.items() if m > OVERSIZE * size}
-    if not big:
-        return cells
-    # Each oversized cell gets its own k-means; sub-cell ids stay unique.
-    parts = [cells.where(~F.col("__cell").isin(list(big)))]
-    for c, m in big.items():
-        sub = _kmeans_cells(cells.where(F.col("__cell") == c).drop("__cell"), math.ceil(m / size), seed + 1)
-        parts.append(sub.withColumn("__cell", F.lit(n_cells * (c + 1)) + F.col("__cell")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _kmeans_cells(points: DataFrame, k: int, seed: int) -> DataFrame:
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-    vec = points.withColumn("__vec", array_to_vector("__v"))
-    model = KMeans(k=k, seed=seed, featuresCol="__vec", predictionCol="__cell", maxIter=20).fit(vec)
-    return model.transform(vec).drop("__vec").withColumn("__cell", F.col("__cell").cast("long"))
+    found = dealt.groupBy(group, "a", "b").applyInPandas(
+        compare, "__rid long, far double, ids array<long>, distances array<double>")
+    best = F.flatten(F.collect_list(F.arrays_zip(F.col("distances").alias("distance"), F.col("ids").alias("id"))))
+    return found.groupBy("__rid").agg(F.sum("far").alias("far"), F.slice(F.array_sort(best), 1, k).alias("near"))
 
 
-def knn_within_groups(points: DataFrame, features: Sequence[str] | None, k: int, group: str = "__group",
-                      cell_size: int | None = None, seed: int = 17) -> DataFrame:
-    """Exact k nearest other points of each point inside its group.
+def knn_within_groups(points: DataFrame, features: Sequence[str], k: int, group: str = "__group",
+                      block_points: int = BLOCK_POINTS) -> DataFrame:
+    """One row per point and neighbour: ``__rid``, ``__nb_rank`` from 1, ``__nb_rid``."""
+    rows = points.select("__rid", group, _features_array(features).alias("__v"), F.lit(1).cast("long").alias("__m"))
+    return _ranked(nearest_points(rows, k, group, block_points))
 
-    ``points`` has ``__rid``, ``group`` and the feature columns (or, with
-    ``features`` None, a ``__v`` array of them).  Returns
-    (``__rid``, ``__nb_rank`` 1..k', ``__nb_rid``) with k' = min(k, group
-    size - 1); distance ties are broken by neighbour id.
-    """
-    arr = F.col("__v") if features is None else _features_array(features)
-    return _knn_arrays(points.select("__rid", group, arr.alias("__v")), k, group, cell_size, seed)
-
-
-def _knn_arrays(points: DataFrame, k: int, group: str, cell_size: int | None, seed: int) -> DataFrame:
-    from pyspark import StorageLevel
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
-    pts = assign_cells(points, cell_size, seed)
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    centres = (pts.groupBy(group, "__cell")
-               .agg(F.count(F.lit(1)).alias("__m"), Summarizer.mean(array_to_vector("__v")).alias("__cv"))
-               .withColumn("__c", vector_to_array("__cv")).drop("__cv"))
-    radius = (pts.join(centres.select(group, "__cell", "__c"), [group, "__cell"])
-              .groupBy(group, "__cell").agg(F.max(_array_dist(F.col("__v"), F.col("__c"))).alias("__r")))
-    cells = centres.join(radius, [group, "__cell"])
-    n_cells = cells.count()
-    cell_side = cells.select(F.col(group).alias("__g2"), F.col("__cell").alias("__c2"), "__m", "__r", "__c")
-    if n_cells <= MAX_BROADCAST_CELLS:
-        cell_side = F.broadcast(cell_side)
-    pc = (pts.join(cell_side, F.col(group) == F.col("__g2"))
-          .withColumn("__dc", _array_dist(F.col("__v"), F.col("__c")))
-          .select("__rid", group, F.col("__cell").alias("__own"), "__c2", "__m",
-                  F.greatest(F.col("__dc") - F.col("__r"), F.lit(0.0)).alias("__lb"),
-                  (F.col("__dc") + F.col("__r")).alias("__ub")))
-    others = F.col("__m") - F.when(F.col("__c2") == F.col("__own"), 1).otherwise(0)
-    order = Window.partitionBy("__rid").orderBy("__lb", "__c2")
-    running = order.rowsBetween(Window.unboundedPreceding, 0)
-    pc = (pc.withColumn("__cum", F.sum(others).over(running))
-          .withColumn("__maxub", F.max("__ub").over(running))
-          .withColumn("__gsize", F.sum(others).over(Window.partitionBy("__rid"))))
-    keff = F.least(F.lit(k), F.col("__gsize"))
-    bound = (pc.where(F.col("__cum") >= keff)
-             .groupBy("__rid").agg(F.min("__maxub").alias("__U")))
-    cand = (pc.join(bound, "__rid").where(F.col("__lb") <= F.col("__U"))
-            .select("__rid", F.col(group).alias("__cg"), F.col("__c2").alias("__cc"), "__gsize"))
-    left = pts.select("__rid", F.col("__v").alias("__a"))
-    right = pts.select(F.col("__rid").alias("__nb_rid"), F.col(group).alias("__cg"),
-                       F.col("__cell").alias("__cc"), F.col("__v").alias("__b"))
-    pairs = (cand.join(left, "__rid").join(right, ["__cg", "__cc"])
-             .where(F.col("__rid") != F.col("__nb_rid"))
-             .withColumn("__d", _array_dist(F.col("__a"), F.col("__b"))))
-    rank = F.row_number().over(Window.partitionBy("__rid").orderBy("__d", "__nb_rid"))
-    return (pairs.withColumn("__nb_rank", rank)
-            .where(F.col("__nb_rank") <= F.least(F.lit(k), F.col("__gsize")))
-            .select("__rid", "__nb_rank", "__nb_rid"))
+
+def _ranked(nearest: DataFrame) -> DataFrame:
+    return (nearest.select("__rid", F.posexplode("near").alias("at", "neighbour"))
+            .select("__rid", (F.col("at") + 1).alias("__nb_rank"), F.col("neighbour.id").alias("__nb_rid")))
+
+
+def _distinct_points(minority: DataFrame, features: Sequence[str], group: str, carry: Sequence[str] = ()) -> DataFrame:
+    return (minority.groupBy(group, *carry, _features_array(features).alias("__v"))
+            .agg(F.count(F.lit(1)).alias("__m"))
+            .withColumn("__rid", F.xxhash64(F.col(group), F.col("__v"))))
 
 
 CHUNK_ROWS = 10_000
 
 
-def _synthesize(minority: DataFrame, quotas: dict, features: Sequence[str], k: int, seed: int,
-                group: str, cell_size: int | None, carry: Sequence[str] = ()) -> DataFrame:
-    """New rows for the minority rows of each group, ``quotas[g]`` in group g.
+def _synthesize(pts: DataFrame, nearest: DataFrame, quotas: dict, features: Sequence[str], k: int, seed: int,
+                group: str, carry: Sequence[str] = ()) -> DataFrame:
+    """New rows for the minority points of each group, ``quotas[g]`` in group g.
 
-    Exact copies are collapsed first: the search runs over distinct points,
-    each with its multiplicity m, so a large group of identical rows never
-    lands in one task or pairs with itself.  A row's k nearest other rows
+    Each distinct point stands for m rows.  A row's k nearest other rows
     are its m - 1 copies (distance 0) followed by the distinct neighbours,
     each repeated by its own multiplicity.  Each group's rows are spread
     evenly over its rows; the remainder goes to the rows first in a seeded
@@ -167,11 +128,8 @@ def _synthesize(minority: DataFrame, quotas: dict, features: Sequence[str], k: i
     """
     from lendscore.operators.ordering import running_sums
     feats = list(features)
-    spark = minority.sparkSession
-    pts = (minority.groupBy(group, *carry, _features_array(feats).alias("__v"))
-           .agg(F.count(F.lit(1)).alias("__m"))
-           .withColumn("__rid", F.xxhash64(F.col(group), F.col("__v"))))
-    nb = _knn_arrays(pts.select("__rid", group, "__v"), k, group, cell_size, seed)
+    spark = pts.sparkSession
+    nb = _ranked(nearest)
     # Neighbour slots: copies of the point first, then each distinct
     # neighbour for as many slots as it has copies.
     own = pts.select("__rid", F.col("__m").alias("__mp"))
@@ -222,7 +180,7 @@ class OversampleResult:
 
 
 def smote(df: DataFrame, features: Sequence[str], label: str, minority_value, k: int = 5,
-          seed: int = 3, cell_size: int | None = None) -> DataFrame:
+          seed: int = 3) -> DataFrame:
     """Every input row (``synthetic`` false) plus new minority rows until the
     classes are equal (``synthetic`` true); other columns of new rows are null
     except ``label``."""
@@ -238,7 +196,11 @@ def smote(df: DataFrame, features: Sequence[str], label: str, minority_value, k:
         return base
     minority = (df.where(F.col(label) == F.lit(minority_value))
                 .select(F.lit(0).alias("__group"), *[F.col(c).cast("double").alias(c) for c in feats]))
-    new = _synthesize(minority, {0: need}, feats, min(k, n_min - 1), seed, "__group", cell_size)
+    pts = _distinct_points(minority, feats, "__group")
+    k = min(k, n_min - 1)
+    work_root(df.sparkSession)
+    nearest = nearest_points(pts, k).checkpoint()
+    new = _synthesize(pts, nearest, {0: need}, feats, k, seed, "__group")
     new = new.select(F.lit(minority_value).cast(df.schema[label].dataType).alias(label),
                      *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in others],
                      *[F.col(c) for c in feats], F.lit(True).alias("synthetic"))
@@ -247,61 +209,53 @@ def smote(df: DataFrame, features: Sequence[str], label: str, minority_value, k:
 
 def kmeans_smote(df: DataFrame, features: Sequence[str], label: str = "label", minority_value=1,
                  clusters: int = 100, k: int = 10, threshold: float = 1.0, seed: int = 0,
-                 density_power: float | None = None, cell_size: int | None = None) -> OversampleResult:
+                 density_power: float | None = None) -> OversampleResult:
     """Cluster all rows, then oversample inside minority-dense clusters.
 
     A cluster is eligible when (majority + 1) / (minority + 1) < ``threshold``
     and it has at least two minority rows.  The rows to add are shared among
     eligible clusters in proportion to density^``density_power`` / minority,
-    by largest remainder, where density is the root-mean-square distance
-    between the cluster's minority rows (computed from per-cluster moments,
-    without pairing rows).  With no eligible cluster, plain SMOTE over all
+    by largest remainder, where density is the mean distance between the
+    cluster's minority rows.  With no eligible cluster, plain SMOTE over all
     minority rows is used and ``fallback`` is set.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
-    from pyspark import StorageLevel
     feats = list(features)
     power = float(len(feats) if density_power is None else density_power)
-    spark = df.sparkSession
+    work_root(df.sparkSession)
     vec = VectorAssembler(inputCols=feats, outputCol="__vec").transform(df)
     # k-means needs at least as many distinct points as clusters.
     k_clusters = max(1, df.select(*feats).distinct().limit(clusters).count())
     model = KMeans(k=k_clusters, seed=seed, featuresCol="__vec", predictionCol="cluster", maxIter=20).fit(vec)
     # Reused for the cluster statistics, the minority rows and the output.
     clustered = (model.transform(vec).drop("__vec").withColumn("cluster", F.col("cluster").cast("int"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+                 .checkpoint())
     is_min = F.col(label) == F.lit(minority_value)
-    sq = sum((F.col(c) * F.col(c) for c in feats), F.lit(0.0))
-    stats = clustered.groupBy("cluster").agg(
-        F.count_if(is_min).alias("mc"), F.count_if(~is_min).alias("jc"),
-        F.sum(F.when(is_min, sq)).alias("ss"),
-        *[F.sum(F.when(is_min, F.col(c))).alias(f"s_{c}") for c in feats]).collect()
+    stats = clustered.groupBy("cluster").agg(F.count_if(is_min).alias("mc"), F.count_if(~is_min).alias("jc")).collect()
     n_min = sum(r["mc"] for r in stats)
     n_maj = sum(r["jc"] for r in stats)
     need = n_maj - n_min
     base = clustered.withColumn("synthetic", F.lit(False))
     if need <= 0 or n_min < 2:
         return OversampleResult(base, False, 0)
-    eligible = []
-    for r in stats:
-        m = r["mc"]
-        if m >= 2 and (r["jc"] + 1) / (m + 1) < threshold:
-            mean_sq = (r["ss"] or 0.0) / m - sum(((r[f"s_{c}"] or 0.0) / m) ** 2 for c in feats)
-            rms = math.sqrt(max(2.0 * m / (m - 1) * mean_sq, 0.0))
-            eligible.append((r["cluster"], m, rms))
+    eligible = {r["cluster"]: r["mc"] for r in stats if r["mc"] >= 2 and (r["jc"] + 1) / (r["mc"] + 1) < threshold}
     fallback = not eligible
+    minority = clustered.where(is_min)
+    if not fallback:
+        minority = minority.where(F.col("cluster").isin(list(eligible)))
+    minority = minority.select((F.lit(0) if fallback else F.col("cluster")).alias("__group"), "cluster", *feats)
+    pts = _distinct_points(minority, feats, "__group", carry=["cluster"])
+    # Equal rows share a cluster, so a point's id is unique with the cluster carried along.
+    nearest = nearest_points(pts, k).checkpoint()
     if fallback:
-        groups = [(0, n_min, need)]
-        minority = clustered.where(is_min).withColumn("__group", F.lit(0))
+        quotas = {0: need}
     else:
-        shares = _largest_remainder(need, [(c, m, rms) for c, m, rms in eligible], power)
-        groups = [(c, m, q) for (c, m, _), q in zip(eligible, shares) if q > 0]
-        minority = clustered.where(is_min).withColumn("__group", F.col("cluster"))
-        minority = minority.where(F.col("cluster").isin([g[0] for g in groups]))
-    minority = minority.select(F.col("__group").cast("int").alias("__group"), "cluster", *feats)
-    quotas = {int(g): int(q) for g, _, q in groups}
-    new = _synthesize(minority, quotas, feats, k, seed, "__group", cell_size, carry=["cluster"])
+        sums = {r[0]: r[1] for r in pts.join(nearest, "__rid").groupBy("__group")
+                .agg(F.sum(F.col("__m") * F.col("far"))).collect()}
+        shares = _largest_remainder(need, [(c, m, sums[c] / (m * (m - 1))) for c, m in eligible.items()], power)
+        quotas = {c: q for c, q in zip(eligible, shares) if q > 0}
+    new = _synthesize(pts, nearest, quotas, feats, k, seed, "__group", carry=["cluster"])
     others = [c for c in df.columns if c not in feats and c != label]
     new = new.select(F.lit(minority_value).cast(df.schema[label].dataType).alias(label),
                      *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in others],
@@ -312,10 +266,10 @@ def kmeans_smote(df: DataFrame, features: Sequence[str], label: str = "label", m
 
 
 def _largest_remainder(total: int, clusters: list[tuple[int, int, float]], power: float) -> list[int]:
-    """Share ``total`` rows in proportion to rms^power / minority, in log space."""
+    """Share ``total`` rows in proportion to distance^power / minority, in log space."""
     logs = []
-    for _, m, rms in clusters:
-        logs.append(power * math.log(rms) - math.log(m) if rms > 0 else -math.inf)
+    for _, m, distance in clusters:
+        logs.append(power * math.log(distance) - math.log(m) if distance > 0 else -math.inf)
     top = max(logs)
     if math.isinf(top):
         weights = [1.0 / m for _, m, _ in clusters]

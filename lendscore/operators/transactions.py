@@ -28,8 +28,7 @@ from lendscore.functions.dates import in_trailing_months
 
 def daily_channel_activity(txns: DataFrame, codes: DataFrame, as_of, months: int = 6) -> DataFrame:
     """(account, channel, day) totals of unique in-window transactions."""
-    lookup = F.broadcast(codes.select("txn_code", "channel")
-                         .where(F.col("channel").isin(config.FEATURE_CHANNELS)))
+    lookup = codes.select("txn_code", "channel").where(F.col("channel").isin(config.FEATURE_CHANNELS))
     unique = (txns
               .where(in_trailing_months("value_date", as_of, months))
               .select("txn_id", "ACCOUNT_NUM", "txn_code", "value_date", "amount")

@@ -7,7 +7,7 @@ Plan (Structured Streaming, one query):
 3. ``dropDuplicatesWithinWatermark(txn_id)`` with a watermark on ``txn_ts``
    of 61 days: rows arrive at most 60 days after ``txn_ts``, so a repeated
    id is always recognised and no in-window row is ever dropped as late;
-4. stream-static join with the (broadcast) channel lookup;
+4. stream-static join with the channel lookup;
 5. streaming aggregation to (account, channel, day) in update mode -- the
    state holds at most one row per account, channel and day of the window,
    and partial aggregation keeps a hot account from landing in one task;
@@ -68,8 +68,9 @@ class _BatchWriter:
         updates = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         (updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(day_log))
-        touched = updates.select("ACCOUNT_NUM").distinct()
-        days = spark.read.parquet(day_log).where(F.col("batch_id") <= batch_id)
+        # Read back what was written: using ``batch`` again would repeat the stateful plan.
+        days = spark.read.schema(updates.schema).parquet(day_log).where(F.col("batch_id") <= batch_id)
+        touched = days.where(F.col("batch_id") == batch_id).select("ACCOUNT_NUM").distinct()
         current = _latest(days.join(touched, "ACCOUNT_NUM", "left_semi"), ["ACCOUNT_NUM", "channel", "day"])
         feats = channel_features_from_daily(current.select("ACCOUNT_NUM", "channel", "day", "amt", "cnt"))
         (feats.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -85,7 +86,7 @@ def start_feature_stream(spark: SparkSession, feed_path: str, codes: DataFrame,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     feed = reader.parquet(feed_path)
-    lookup = F.broadcast(codes.select("txn_code", "channel").where(F.col("channel").isin(config.FEATURE_CHANNELS)))
+    lookup = codes.select("txn_code", "channel").where(F.col("channel").isin(config.FEATURE_CHANNELS))
     unique = (feed.where(in_trailing_months("value_date", as_of, months))
               .withWatermark("txn_ts", WATERMARK)
               .dropDuplicatesWithinWatermark(["txn_id"]))

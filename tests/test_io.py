@@ -7,6 +7,7 @@ import io
 import os
 import zipfile
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendscore.session import scratch_path
@@ -102,3 +103,12 @@ def test_delimited_read_requires_matching_header(spark):
         fh.write("001,1.5\n002,2.5\n")
     with pytest.raises(Exception):
         read_delimited(spark, folder, schema, sep=",").collect()
+
+
+def test_jdbc_read_finds_its_bounds(spark):
+    from lendscore.sources import read_jdbc
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    spark.range(100, 200).write.jdbc("jdbc:derby:memory:bounds_test;create=true", "ROWS_100", properties=props)
+    got = read_jdbc(spark, "jdbc:derby:memory:bounds_test", "ROWS_100", "id", 4, properties=props)
+    sizes = got.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 4 and sum(r["count"] for r in sizes) == 100

@@ -52,6 +52,21 @@ def test_candidates_learn_planted_signal(prepared, kind):
     assert auc > 0.75
 
 
+def test_boosted_trees_see_only_their_own_columns(spark, prepared):
+    state, data = prepared
+    model = fit_model("subsampled_boosting", data, state.columns, QUICK)
+    slicers, trees = model.stages[0:-1:2], model.stages[1:-1:2]
+    assert len(trees) == QUICK.small_boosting_trees
+    share = int(0.3 * len(state.columns))
+    assert all(len(set(s.getIndices())) == share and t.numFeatures == share for s, t in zip(slicers, trees))
+    assert len({tuple(s.getIndices()) for s in slicers}) > 1
+    path = scratch_path(spark, "boosting-test")
+    ScoringModel("subsampled_boosting", state, model).save(path)
+    again = ScoringModel.load(spark, path).model
+    before, after = (predict("subsampled_boosting", m, data, state.columns, ["ACCOUNT_NUM"]) for m in (model, again))
+    assert sorted(before.collect()) == sorted(after.collect())
+
+
 def test_linear_svm_gives_labels_only(prepared):
     state, data = prepared
     model = fit_model("linear_svm", data, state.columns, QUICK)

@@ -30,12 +30,12 @@ def _brute(rows, k):
     return out
 
 
-def test_pruned_knn_equals_brute_force(spark):
+def test_knn_equals_brute_force(spark):
     pts = _points(spark, 300, 3)
     rows = [tuple(r) for r in pts.collect()]
     expected = _brute(rows, 4)
-    # A small cell size forces many cells, so the pruning path is exercised.
-    got_rows = S.knn_within_groups(pts, ["a", "b", "c"], 4, cell_size=20).collect()
+    # Small blocks, so that neighbours come from many of them.
+    got_rows = S.knn_within_groups(pts, ["a", "b", "c"], 4, block_points=20).collect()
     got = {}
     for r in sorted(got_rows, key=lambda r: (r["__rid"], r["__nb_rank"])):
         got.setdefault(r["__rid"], []).append(r["__nb_rid"])
@@ -159,14 +159,21 @@ def test_smote_with_many_exact_copies(spark):
     assert again == sorted(new)
 
 
-def test_pruned_knn_with_concentrated_cells(spark):
-    # Most points sit in one tight blob, so k-means leaves an oversized cell.
+def test_knn_with_concentrated_points(spark):
     rnd = random.Random(8)
     rows = [(i, 0, rnd.gauss(0, 0.01), rnd.gauss(0, 0.01), 0.0) for i in range(240)]
     rows += [(240 + i, 0, 5 + rnd.gauss(0, 1), 5 + rnd.gauss(0, 1), 1.0) for i in range(40)]
     pts = spark.createDataFrame(rows, "__rid long, __group int, a double, b double, c double")
     got = {}
-    for r in sorted(S.knn_within_groups(pts, ["a", "b", "c"], 3, cell_size=10).collect(),
+    for r in sorted(S.knn_within_groups(pts, ["a", "b", "c"], 3, block_points=10).collect(),
                     key=lambda r: (r["__rid"], r["__nb_rank"])):
         got.setdefault(r["__rid"], []).append(r["__nb_rid"])
     assert got == _brute(rows, 3)
+
+
+def test_distance_sums_count_copies(spark):
+    rows = [(1, 0, [0.0, 0.0], 3), (2, 0, [3.0, 4.0], 2), (3, 0, [0.0, 1.0], 1)]
+    pts = spark.createDataFrame(rows, "__rid long, __group int, __v array<double>, __m long")
+    got = {r["__rid"]: r["far"] for r in S.nearest_points(pts, 1, block_points=1).collect()}
+    want = {p[0]: sum(math.dist(p[2], q[2]) * q[3] for q in rows) for p in rows}
+    assert got.keys() == want.keys() and all(abs(got[i] - want[i]) < 1e-12 for i in want)
