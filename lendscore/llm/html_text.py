@@ -28,12 +28,14 @@ BLOCKS = set("""address article aside blockquote body caption center dd details
     table tbody td tfoot th thead tr ul""".split())
 #: Elements whose end tags may not be left out, so nesting can be followed.
 NESTED = set("article aside blockquote details dialog div fieldset figure footer form header main menu nav section table".split())
-ASIDE = {"nav", "aside", "form", "menu", "dialog", "footer"}
+ASIDE = {"nav", "aside", "menu", "dialog", "footer"}
 MAIN = {"article", "main"}
 #: Words in class, id and role that mark what isn't the page's own text.
 MARKED = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|
     consent|notice|sidebar|side-bar|comments?|menu|nav|navbar|navigation|breadcrumbs?|footer|header|complementary|
     contentinfo|search|share|social|related|newsletter|popup|modal|widget)(?![a-z])""", re.I | re.X)
+#: Marks of what follows an article and may hold articles of its own.
+FOLLOWS = re.compile(r"""(?:class|id)\s*=\s*["']?[^"'>]*(?<![a-z])(?:comments?|related)(?![a-z])""", re.I)
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset("""a an and are as at be but by for from has he in is it of on or that the this to was with
     au aux avec ce dans de des du elle en est et il la le les ne pas pour que qui sur un une
@@ -42,6 +44,17 @@ STOP_WORDS = frozenset("""a an and are as at be but by for from has he in is it
 GOOD, BAD = 1, -1
 
 
+@dataclass
+class Wrapper:
+    """A form or marked element.  It may be an aside or hold the whole page."""
+
+    parent: Wrapper | None
+    closed: bool             # an article inside it is a comment or the like
+    article: bool = False    # holds an article
+    size: int = 0            # characters inside
+    aside: bool = False
+
+
 @dataclass
 class Block:
     """A run of text without block elements, and where it stands."""
@@ -69,15 +82,22 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """A page's text blocks in order, with character references decoded and white space reduced."""
     out: list[Block] = []
-    open_tags: list[tuple[str, int]] = []     # element, place of what it holds
+    inside: list[Wrapper | None] = []         # the wrapper around each block
+    wrappers: list[Wrapper] = []
+    open_tags: list[tuple[str, int, Wrapper | None]] = []     # element, place of what it holds, wrapper
     parts: list[str] = []
     linked = links = 0
+    article = False
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Block(text, linked, open_tags[-1][1] if open_tags else 0))
+            _, place, wrapper = open_tags[-1] if open_tags else ("", 0, None)
+            out.append(Block(text, linked, place))
+            inside.append(wrapper)
+            if wrapper:
+                wrapper.size += len(text)
         parts.clear()
         linked = 0
 
@@ -95,18 +115,36 @@ def blocks(page: str) -> list[Block]:
             end_block()
             links = 0
             if tag in NESTED and not m[2]:
-                place = open_tags[-1][1] if open_tags else 0
-                if tag in ASIDE or MARKED.search(m[4]) or tag == "header" and place != GOOD:
+                _, place, wrapper = open_tags[-1] if open_tags else ("", 0, None)
+                in_article = any(t == "article" for t, _, _ in open_tags)
+                if tag in ASIDE or tag == "header" and place != GOOD:
                     place = BAD
-                elif tag in MAIN and place != BAD:
-                    place = GOOD
-                open_tags.append((tag, place))
-            elif tag in NESTED and any(t == tag for t, _ in open_tags):
+                elif tag in MAIN and not in_article:     # its own class says what the page has besides it
+                    if place != BAD and not (wrapper and wrapper.closed):
+                        place, article = GOOD, article or tag == "article"
+                        if wrapper:
+                            wrapper.article = True
+                elif tag == "form" or MARKED.search(m[4]):
+                    closed = in_article or article and bool(FOLLOWS.search(m[4])) or bool(wrapper and wrapper.closed)
+                    wrapper = Wrapper(wrapper, closed)
+                    wrappers.append(wrapper)
+                open_tags.append((tag, place, wrapper))
+            elif tag in NESTED and any(t == tag for t, _, _ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
     parts.append(page[at:])
     linked += (len(page) - at) * (links > 0)
     end_block()
+    size = sum(len(b.text) for b in out)
+    for w in reversed(wrappers):
+        if w.parent:
+            w.parent.size += w.size
+            w.parent.article |= w.article
+    for w in wrappers:
+        w.aside = w.closed or not w.article and 2 * w.size <= size or bool(w.parent and w.parent.aside)
+    for b, wrapper in zip(out, inside):
+        if wrapper and wrapper.aside:
+            b.place = BAD
     return out
 
 

@@ -228,6 +228,23 @@ def test_main_text_of_pages():
     assert html_text.main_text(prose_page).endswith("article.\nAnd so.")
 
 
+PROSE = "This is the text of a page and it has all that is needed for the test. "
+
+
+@pytest.mark.parametrize("page", [
+    "<form id=aspnetForm><div><article><p>{}</p></article></div></form>",
+    "<form><div><p>{}</p></div></form>",
+    '<div class="layout has-sidebar"><article><p>{}</p></article><div class="sidebar"><p>{other}</p></div></div>',
+    '<article class="post comments-open"><p>{}</p></article>',
+    '<article><p>{}</p></article><section id="comments"><article><p>{other}</p></article></section>',
+    '<article><p>{}</p><div class="comments"><article><p>{other}</p></article></div></article>',
+])
+def test_wrapped_articles(page):
+    """The pages are made up."""
+    text = (PROSE * 3).strip()
+    assert html_text.main_text(page.format(text, other="I am a reader of this and it was good.")) == text
+
+
 def test_secrets_match_plain_search(spark, empty):
     """All credentials are made up."""
     own, shared = "AKIA" + "Q7" * 8, "deadbeef" * 5
