@@ -2,7 +2,8 @@
 
 The first pass decides blocks by where they stand, their stop words, length
 and links.  The second gives each undecided block the label of the nearest
-decided one, so that short lines and odd paragraphs follow their surroundings.
+decided one, so that short lines follow their surroundings.  Texts in languages
+without known stop words are judged by length and links.
 """
 
 from __future__ import annotations
@@ -36,12 +37,19 @@ MARKED = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|ad
     contentinfo|search|share|social|related|newsletter|popup|modal|widget)(?![a-z])""", re.I | re.X)
 #: Marks of what follows an article and may hold articles of its own.
 FOLLOWS = re.compile(r"""(?:class|id)\s*=\s*["']?[^"'>]*(?<![a-z])(?:comments?|related)(?![a-z])""", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Characters of scripts that put no spaces between words; two count as a word.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset("""a an and are as at be but by for from has he in is it of on or that the this to was with
     au aux avec ce dans de des du elle en est et il la le les ne pas pour que qui sur un une
     als auf das dem den der die ein eine es für im ist mit nicht sich sie und von zu
     al como con del el los las más no para por se su una y""".split())
 GOOD, BAD = 1, -1
+#: Words from which a block is judged alone.
+LONG = 15
+#: Long blocks of a page with a smaller share of stop words are in another language.
+KNOWN_LANGUAGE = 0.1
 
 
 @dataclass
@@ -62,21 +70,24 @@ class Block:
     text: str
     linked: int      # characters inside links
     place: int       # GOOD inside the article, BAD inside menus and the like, else 0
+    heading: bool = False
     label: int = 0
 
-    def decide(self) -> None:
-        """First pass: label by place, links, length and stop words; 0 leaves it open."""
+    def __post_init__(self) -> None:
         words = self.text.lower().split()
-        stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / max(len(words), 1)
-        links = self.linked / max(len(self.text), 1)
-        if self.place == BAD:
-            self.label = BAD
-        elif self.place == GOOD:      # prose is sure; anything else follows its neighbours there
-            self.label = GOOD if stops >= 0.1 and links < 0.5 else 0
-        elif links > 0.5:
+        self.words = len(words) + len(UNSPACED.findall(self.text)) // 2
+        self.stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words)
+        self.links = self.linked / max(len(self.text), 1)
+
+    def decide(self, known_language: bool) -> None:
+        """First pass: label by place, links, length and stop words; 0 leaves it open."""
+        stops = self.stops / max(self.words, 1)
+        if self.place == BAD or self.links > 0.5:
             self.label = BAD
-        elif len(words) >= 15:
-            self.label = GOOD if stops >= 0.15 else BAD
+        elif self.place == GOOD and known_language:      # prose is sure; anything else follows its neighbours there
+            self.label = GOOD if stops >= 0.1 and not self.heading else 0
+        elif self.words >= LONG:
+            self.label = GOOD if stops >= 0.15 or not known_language else BAD
 
 
 def blocks(page: str) -> list[Block]:
@@ -87,14 +98,14 @@ def blocks(page: str) -> list[Block]:
     open_tags: list[tuple[str, int, Wrapper | None]] = []     # element, place of what it holds, wrapper
     parts: list[str] = []
     linked = links = 0
-    article = False
+    heading = article = False
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             _, place, wrapper = open_tags[-1] if open_tags else ("", 0, None)
-            out.append(Block(text, linked, place))
+            out.append(Block(text, linked, place, heading))
             inside.append(wrapper)
             if wrapper:
                 wrapper.size += len(text)
@@ -114,6 +125,7 @@ def blocks(page: str) -> list[Block]:
         elif tag in BLOCKS:
             end_block()
             links = 0
+            heading = tag in HEADINGS and not m[2]
             if tag in NESTED and not m[2]:
                 _, place, wrapper = open_tags[-1] if open_tags else ("", 0, None)
                 in_article = any(t == "article" for t, _, _ in open_tags)
@@ -148,22 +160,43 @@ def blocks(page: str) -> list[Block]:
     return out
 
 
-def main_text(page: str | None) -> str:
-    """The page's own text, one block a line; empty if it has none."""
-    found = blocks(page or "")
-    for b in found:
-        b.decide()
+def follow(found: list[Block]) -> None:
+    """Second pass: open blocks take the label of the nearest decided one, headings that of the text below."""
     decided = [i for i, b in enumerate(found) if b.label]
-    labels, k = [], 0
+    labels, k = [b.label for b in found], 0
     for i, b in enumerate(found):
         while k + 1 < len(decided) and abs(decided[k + 1] - i) < abs(decided[k] - i):
             k += 1
-        nearest = found[decided[k]].label if decided else BAD
-        if not b.label and b.place == GOOD:
-            # Inside the article the neighbours are the article's own blocks.
-            nearest = GOOD
-        labels.append(b.label or nearest)
-    return "\n".join(b.text for b, label in zip(found, labels) if label == GOOD)
+        if not b.label:
+            labels[i] = found[decided[k]].label if decided else BAD
+            if k + 1 < len(decided) and decided[k + 1] - i == i - decided[k]:
+                labels[i] = max(labels[i], found[decided[k + 1]].label)
+    below, under_heading = 0, True
+    for i in reversed(range(len(found))):
+        if found[i].heading:
+            labels[i] = found[i].label or below or labels[i]
+        else:
+            below = labels[i] if under_heading else max(below, labels[i])
+        under_heading = found[i].heading
+    for b, label in zip(found, labels):
+        b.label = label
+
+
+def main_text(page: str | None) -> str:
+    """The page's own text, one block a line; empty if it has none."""
+    found = blocks(page or "")
+    prose = [b for b in found if b.place != BAD and b.links <= 0.5 and b.words >= LONG]
+    known_language = sum(b.stops for b in prose) >= KNOWN_LANGUAGE * sum(b.words for b in prose)
+    for b in found:
+        b.decide(known_language)
+    # The article's blocks have only each other for neighbours.
+    article = [b for b in found if b.place == GOOD]
+    if article and not any(b.label for b in article):
+        for b in article:
+            b.label = GOOD
+    follow(article)
+    follow(found)
+    return "\n".join(b.text for b in found if b.label == GOOD)
 
 
 def extract_text(page: Column) -> Column:

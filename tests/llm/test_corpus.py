@@ -245,6 +245,24 @@ def test_wrapped_articles(page):
     assert html_text.main_text(page.format(text, other="I am a reader of this and it was good.")) == text
 
 
+def test_blocks_inside_the_article_follow_their_neighbours():
+    """The page is made up."""
+    links = "".join(f"<li><a href={i}>Offer number {i}</a></li>" for i in range(4))
+    page = f"<article><h1>Title</h1><p>{PROSE}</p><p>Short.</p><p>{PROSE}</p><h2>Offers</h2><ul>{links}<li>Buy now</li></ul></article>"
+    assert html_text.main_text(page) == f"Title\n{PROSE}\nShort.\n{PROSE}".replace(" \n", "\n").strip()
+
+
+@pytest.mark.parametrize("text", [
+    "Сегодня утром жители города собрались возле старого моста, чтобы обсудить планы ремонта, который начнётся весной.",
+    "今天早上，城市居民聚集在老桥附近，讨论将于春天开始的维修计划，并向工程师提出了许多问题。",
+])
+def test_pages_in_other_languages(text):
+    """The pages are made up."""
+    menu = "".join(f"<li><a href={i}>{text[:8]}</a></li>" for i in range(5))
+    assert html_text.main_text(f"<ul>{menu}</ul><div><p>{text}</p><p>{text}</p></div><ul>{menu}</ul>") == f"{text}\n{text}"
+    assert html_text.main_text(f"<article><p>{text}</p><ul>{menu}</ul></article>") == text
+
+
 def test_secrets_match_plain_search(spark, empty):
     """All credentials are made up."""
     own, shared = "AKIA" + "Q7" * 8, "deadbeef" * 5
