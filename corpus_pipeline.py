@@ -20,6 +20,11 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LEAST_QUALITY = 0.3
 
 
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key ``row`` of their own; ids may repeat or be missing."""
+    return store(spark, docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose verdict is ``kept``; a document without an id can't be judged and goes."""
     keep = verdicts.filter("kept").select("doc_id").distinct()
@@ -45,8 +50,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replace credentials by a mark, except examples that many owners share."""
-    found = secrets.scan_secrets(docs).filter(F.exists("spans", lambda s: ~s["example"])).dropDuplicates(["doc_id"])
-    out = docs.select(*COLUMNS).join(found, "doc_id", "left")
+    docs = _keyed(spark, docs)
+    found = secrets.scan_secrets(docs, id_col="row").filter(F.exists("spans", lambda s: ~s["example"]))
+    out = docs.join(found, "row", "left")
     out = out.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(
         secrets.redact(F.col("text"), F.col("spans"))))
     return out.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(

@@ -12,6 +12,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lendscore.llm import byte_pair_encoding as bpe
 from lendscore.llm import (components, html_text, near_duplicates, packing, quality_classifier, quality_rules, secrets,
                            small_world, token_counts, toxicity, vector_duplicates)
@@ -307,3 +308,13 @@ def test_beam_widens_for_large_groups():
     graph, order = small_world.SmallWorld.build(v / np.linalg.norm(v, axis=1, keepdims=True))
     q, _ = vector_duplicates.find_links(graph, v[order], v, 0.98)
     assert (np.bincount(q, minlength=800)[:300] >= 299).all()
+
+
+def test_redaction_of_two_texts_under_one_id(spark):
+    """All credentials are made up."""
+    one, two = "password = Zq8Zq8Zq8Zq8", "a longer text before its token: Yk4Yk4Yk4Yk4"
+    docs = spark.createDataFrame(rows([(1, one), (1, two), (None, one), (2, "nothing to hide")]), SCHEMA)
+    got = corpus_pipeline.redact_secrets(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(
+        [(1, "[secret]"), (1, "a longer text before its [secret]"), (None, "[secret]"), (2, "nothing to hide")])
+    assert all(r.n_chars == len(r.text) for r in got)
