@@ -26,26 +26,34 @@ def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose verdict is ``kept``; a document without an id can't be judged and goes."""
-    keep = verdicts.filter("kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(keep, "doc_id", "left_semi")
+    """The keyed documents whose verdict is ``kept``."""
+    return docs.join(verdicts.filter("kept").select("row"), "row", "left_semi").select(*COLUMNS)
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the documents that pass the adaptive quality rules."""
-    return _only(docs, quality_rules.quality_rules(docs))
+    docs = _keyed(spark, docs)
+    return _only(docs, quality_rules.quality_rules(docs, id_col="row"))
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the documents that the classifier finds good, learned from the labels outside fold 0."""
-    labels = spark.read.parquet(f"{tables}/labels.parquet")
-    scores = quality_classifier.quality_scores(docs, labels, learn=fold(F.col("id")) != 0, part=fold(F.col("id")) - 1)
-    return _only(docs, scores.withColumn("kept", F.col("score") >= LEAST_QUALITY))
+    docs = _keyed(spark, docs)
+    # Labels belong to ids and scores to rows, so the key holds both.
+    key = F.struct("doc_id", "row").alias("key")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").join(docs.select("doc_id", "row"), "doc_id").select(key, "quality")
+    part = fold(F.col("id.doc_id"))
+    scores = quality_classifier.quality_scores(docs.select(key, "text"), labels, learn=part != 0, part=part - 1, id_col="key")
+    return _only(docs, scores.select("key.row", (F.col("score") >= LEAST_QUALITY).alias("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
-    return _only(docs, near_duplicates.near_duplicates(docs, width=5, share=80))
+    """Keep one document of each group that shares 80% of its five-word shingles: that with the smallest id."""
+    docs = _keyed(spark, docs)
+    groups = near_duplicates.near_duplicates(docs, id_col="row", width=5, share=80).select("row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = groups.join(docs.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("first"))
+    return _only(docs, kept.select("first.row", F.lit(True).alias("kept")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -318,3 +318,17 @@ def test_redaction_of_two_texts_under_one_id(spark):
     assert Counter((r.doc_id, r.text) for r in got) == Counter(
         [(1, "[secret]"), (1, "a longer text before its [secret]"), (None, "[secret]"), (2, "nothing to hide")])
     assert all(r.n_chars == len(r.text) for r in got)
+
+
+def test_stages_judge_rows_that_share_or_lack_an_id(spark, tmp_path):
+    good = [" ".join(prose(i)) for i in range(40)]
+    texts = [*enumerate(good), (0, good[0]), (1, "too short"), (None, " ".join(prose(99))), (None, "short too"), (None, good[2])]
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+    want = Counter([*enumerate(good), (None, " ".join(prose(99)))])
+    spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(40)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    texts_of = lambda d: Counter((r.doc_id, r.text) for r in d.collect())
+    passed = corpus_pipeline.drop_rule_breakers(spark, docs, "")
+    assert texts_of(passed) == want + Counter([(0, good[0]), (None, good[2])])
+    assert texts_of(corpus_pipeline.drop_near_duplicates(spark, passed, "")) == want
+    scored = texts_of(corpus_pipeline.drop_poor_quality(spark, passed, str(tmp_path)))
+    assert scored[0, good[0]] in (0, 2) and not scored - texts_of(passed)
