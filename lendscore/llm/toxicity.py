@@ -1,10 +1,11 @@
-"""Toxicity by compression distance to two zstandard dictionaries.
-
-One dictionary is trained on toxic texts and one on ordinary texts, each without
-the windows that lean to the other side.  A window that the toxic dictionary
-shortens well beyond the ordinary one holds language that toxic texts share.  A window is the beginning of one word, so that
-endings don't hide a word, and is spread to 32 bytes by a digest, so that one
-match outweighs zstandard's fixed costs and parts of words never match.
+"""Toxicity by word beginnings that toxic texts share.
+
+Beginnings that toxic texts hold far more often than ordinary ones are learned
+from labels and kept in a zstandard dictionary, ordinary ones in another.  Each
+beginning is spread to 32 bytes by a digest, so compressed lengths only tell
+which dictionary holds it: this is a list of word beginnings, not a graded
+distance between texts.  The passage with the most of them decides a text's
+score, so that long texts don't hide it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import random
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,8 @@ from lendscore.llm.storage import store
 WORD = re.compile(r"[^\W\d_]+")
 #: Letters of a word that make its window.
 BEGINNING = 4
+#: Scripts without spaces between words; there, every two neighbours make a window.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Windows that each dictionary holds.  The toxic one is small: it should hold
 #: what many toxic texts share, not the rare words of a few.
 ORDINARY_WINDOWS, TOXIC_WINDOWS = 20_000, 1_000
@@ -40,13 +44,21 @@ MARGIN = 9
 LEAN, LEAST_TEXTS = 6, 5
 #: Words in which an ordinary text may well hold a toxic window by chance.
 CHANCE_WORDS = 500
+#: Windows of a passage; passages overlap by half.
+PASSAGE = 500
 #: Steps of toxic density told apart by the calibration: quarters, from 0.
 STEPS_PER_WINDOW, STEPS = 4, 80
 
 
 def windows(text: str | None) -> list[str]:
-    """Beginnings of a text's words, in lower case."""
-    return [w[:BEGINNING] for w in WORD.findall((text or "").lower())]
+    """Beginnings of a text's words, in lower case; pairs of characters where words have no spaces between them."""
+    out = []
+    for w in WORD.findall((text or "").lower()):
+        if len(w) > 2 and UNSPACED.search(w):
+            out += map("".join, zip(w, w[1:]))
+        else:
+            out.append(w[:BEGINNING])
+    return out
 
 
 def spread(window: str) -> bytes:
@@ -71,7 +83,7 @@ def leaning_windows(ordinary: list[list[str]], toxic: list[list[str]]) -> set[st
 
 
 class WindowJudge:
-    """Compares compressed lengths of windows under both dictionaries."""
+    """Tells by compressed lengths which dictionary holds a window."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
         self.compressors = [self._compressor(d) for d in (ordinary, toxic)]
@@ -86,13 +98,18 @@ class WindowJudge:
         data.precompute_compress(compression_params=settings)
         return zstandard.ZstdCompressor(compression_params=settings, dict_data=data)
 
-    def toxic_windows(self, text: str | None) -> tuple[int, int]:
-        """How many windows lie closer to toxic texts, and how many there are."""
+    def toxic_windows(self, text: str | None) -> tuple[int, float]:
+        """How many windows are toxic, and their density in the passage that has the most."""
         found = windows(text)
         for w in set(found) - self.known.keys():
             ordinary, toxic = (len(c.compress(spread(w))) for c in self.compressors)
             self.known[w] = ordinary - toxic >= MARGIN
-        return sum(map(self.known.__getitem__, found)), len(found)
+        total = list(accumulate(map(self.known.__getitem__, found), initial=0))
+        density = 0.0
+        for start in range(0, max(len(found) - PASSAGE // 2, 1), PASSAGE // 2) if total[-1] else ():
+            end = min(start + PASSAGE, len(found))
+            density = max(density, (total[end] - total[start]) / (1 + (end - start) / CHANCE_WORDS))
+        return total[-1], density
 
 
 @lru_cache(maxsize=1)
@@ -112,7 +129,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, part: Col
     ``learn`` says by the column ``id`` which labelled rows may be learned from
     and ``part`` deals those out to parts 0 to 3: parts 1 to 3 train the
     dictionaries, on TRAINING_TEXTS texts of each kind at most, and all of part
-    0 calibrates what density of toxic windows means what probability.
+    0 calibrates what density of toxic windows in a text's worst passage means
+    what probability.
 
     One row per input row, whatever its id; other columns are ignored.  Null
     and empty texts have no windows and are scored too.  Null labels are left
@@ -132,14 +150,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, part: Col
     dictionaries = [train([[w for w in t if w not in lean] for t in texts[0]], ORDINARY_WINDOWS),
                     train([[w for w in t if w in lean] for t in texts[1]], TOXIC_WINDOWS)]
 
-    @F.pandas_udf("toxic_windows long, windows long")
+    @F.pandas_udf("toxic_windows long, density double")
     def count(texts: pd.Series) -> pd.DataFrame:
         judge = load_judge(*dictionaries)
-        return pd.DataFrame([judge.toxic_windows(t) for t in texts], columns=["toxic_windows", "windows"])
+        return pd.DataFrame([judge.toxic_windows(t) for t in texts], columns=["toxic_windows", "density"])
 
     counts = store(spark, docs.select("id", count("text").alias("c")).select("id", "c.*"), "toxic-windows")
-    density = F.col("toxic_windows") / (1 + F.col("windows") / CHANCE_WORDS)
-    level = F.least(F.round(density * STEPS_PER_WINDOW), F.lit(STEPS)).cast("int")
+    level = F.least(F.round(F.col("density") * STEPS_PER_WINDOW), F.lit(STEPS)).cast("int")
     seen = (counts.join(known.filter("part = 0"), "id").groupBy(level.alias("level"))
             .agg(F.avg("label").alias("y"), F.count("*").alias("w")).orderBy("level").collect())
     if seen:

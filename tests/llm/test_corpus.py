@@ -147,6 +147,19 @@ def test_windows_that_lean_to_toxic_texts():
     assert toxicity.leaning_windows([], []) == set()
 
 
+def test_toxic_passages_of_long_texts_and_unspaced_scripts():
+    """The insults are made up."""
+    judge = toxicity.WindowJudge(b"".join(map(toxicity.spread, sorted({w[:4] for w in WORDS}))),
+                                 b"".join(map(toxicity.spread, ["grob", "丙丁"])))
+    short = " ".join(prose(1, 240) + ["grobnik"] * 10 + prose(2, 250))
+    long = " ".join(prose(3, 20_000)) + " " + short + " " + " ".join(prose(4, 20_000))
+    assert judge.toxic_windows(short) == (10, 5.0)
+    count, density = judge.toxic_windows(long)
+    assert count == 10 and density >= 5
+    assert judge.toxic_windows("甲乙甲乙甲乙丙丁甲乙")[0] == 1
+    assert judge.toxic_windows(None) == (0, 0.0)
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     """The insults are made up."""
     insults = ["grobnik", "flurzak", "mizzelpot"]
