@@ -21,7 +21,7 @@ KINDS = [
     ("hex", r"[0-9a-f]{32}", r"([0-9a-f]{32,})", 32),
 ]
 #: Long values that mix letters and digits.  Alone they are weak evidence, so
-#: they count only where a single owner has them.
+#: they don't count where they are copied examples.
 UNNAMED = ("key", r"[A-Za-z0-9+/_-]{24}",
            r"((?=[A-Za-z0-9+/_-]{24})(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]+)", 24)
 #: A value found with this many owners is a copied example.
@@ -59,13 +59,13 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``spans`` lists (start, end, order, kind, value, owners, repositories,
     example) by start, then kind: all named kinds, and unnamed long values
-    that overlap none of them and belong to one owner.  ``example`` marks
+    that overlap none of them and aren't examples.  ``example`` marks
     values found with EXAMPLE_OWNERS owners or more.  ``owner`` defaults to the
     part of the repository's name before a slash.
 
     One row per input row, whatever its id; other columns are ignored.  Null
-    and empty texts have no spans.  A null repository owns nothing, so its
-    values count no owner.
+    and empty texts have no spans.  All null repositories count as one unknown
+    owner, and as no repository.
     """
     spark = docs.sparkSession
     owner = F.substring_index(F.col(repo_col).cast("string"), "/", 1) if owner is None else owner
@@ -81,13 +81,13 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Distinct first, so that one value held by very many texts stays small.
     holders = each.select("hash", "owner", "repo").distinct()
     owners = holders.groupBy("hash", "owner").agg(F.count("repo").alias("repos"))
-    spread = owners.groupBy("hash").agg(F.count("owner").alias("owners"), F.sum("repos").alias("repositories"))
+    spread = owners.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repos").alias("repositories"))
     named = F.expr(f"filter(spans, s -> s.order < {unnamed})")
     judged = each.join(spread, "hash").select("row", F.struct(
         "s.*", "owners", "repositories", (F.col("owners") >= EXAMPLE_OWNERS).alias("example")).alias("s"))
     judged = judged.groupBy("row").agg(F.array_sort(F.collect_list("s")).alias("spans"))
     judged = judged.withColumn("named", named).select("row", F.expr(f"""filter(spans, s -> s.order < {unnamed}
-        OR (s.owners = 1 AND NOT exists(named, n -> n.start < s.end AND s.start < n.end)))""").alias("spans"))
+        OR (NOT s.example AND NOT exists(named, n -> n.start < s.end AND s.start < n.end)))""").alias("spans"))
     none = F.expr("filter(array(struct(0 AS start, 0 AS end, 0 AS order, '' AS kind, '' AS value, 0L AS owners, "
                   "0L AS repositories, false AS example)), s -> false)")
     return found.select("row", "id").join(judged, "row", "left").select(

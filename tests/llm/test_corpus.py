@@ -298,6 +298,16 @@ def test_secrets_match_plain_search(spark, empty):
     assert secrets.scan_secrets(empty).count() == 0
 
 
+def test_unnamed_secrets_of_few_or_unknown_owners(spark):
+    """All credentials are made up."""
+    unknown, two, three = ("x " + c * 3 + "Ab1" * 9 for c in "QRS")
+    texts = [(unknown, None), (unknown, None), (two, "a/x"), (two, "b/x"), (three, "a/x"), (three, "b/x"), (three, None)]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: [(s.kind, s.owners, s.example) for s in r.spans] for r in secrets.scan_secrets(docs).collect()}
+    assert got == {0: [("key", 1, False)], 1: [("key", 1, False)], 2: [("key", 2, False)], 3: [("key", 2, False)],
+                   4: [], 5: [], 6: []}
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(40, 16))
