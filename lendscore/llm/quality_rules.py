@@ -28,9 +28,10 @@ RATIOS = {
 }
 #: Fences lie this many interquartile ranges outside the quartiles.
 REACH = 4.0
-#: Groups below this many texts use the sketch of their whole language, and
-#: languages below it that of the corpus.
-LEAST_TEXTS = 200
+#: With this many texts, a group's own quartiles weigh as much as those of its
+#: language, and a language's as much as those of the corpus.  It is small, as
+#: sources of one language may differ more than the texts of either.
+EVEN_TEXTS = 20
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -91,7 +92,9 @@ def adaptive_fences(stats: DataFrame) -> DataFrame:
     """(lang, source, <ratio>_low, <ratio>_high) from mergeable quantile sketches.
 
     Sketches are built per language and source, then merged per language and
-    for the corpus, so the texts are read once.
+    for the corpus, so the texts are read once.  Small groups lean on their
+    language and small languages on the corpus, by a weight that grows evenly
+    with their texts.
     """
     own = stats.groupBy("lang", "source").agg(
         F.count("*").alias("texts"), *(F.kll_sketch_agg_double(r).alias(r) for r in RATIOS))
@@ -102,10 +105,14 @@ def adaptive_fences(stats: DataFrame) -> DataFrame:
     corpus = own.agg(*merged).withColumnsRenamed({c: f"all_{c}" for c in ("texts", *RATIOS)})
     joined = own.join(by_lang, own["lang"].eqNullSafe(by_lang["lang"])).drop(by_lang["lang"]).join(F.broadcast(corpus))
     columns = [F.col("lang"), F.col("source")]
+    own_weight, lang_weight = (F.col(n) / (F.col(n) + EVEN_TEXTS) for n in ("texts", "lang_texts"))
+
+    def blended(ratio: str, q: float) -> Column:
+        own, lang, whole = (F.kll_sketch_get_quantile_double(F.col(level + ratio), F.lit(q)) for level in ("", "lang_", "all_"))
+        return own_weight * own + (1 - own_weight) * (lang_weight * lang + (1 - lang_weight) * whole)
+
     for r, least in RATIOS.items():
-        sketch = (F.when(F.col("texts") >= LEAST_TEXTS, F.col(r))
-                  .when(F.col("lang_texts") >= LEAST_TEXTS, F.col(f"lang_{r}")).otherwise(F.col(f"all_{r}")))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        q1, q3 = blended(r, 0.25), blended(r, 0.75)
         reach = F.greatest(F.lit(REACH) * (q3 - q1), F.lit(least))
         columns += [(q1 - reach).alias(f"{r}_low"), (q3 + reach).alias(f"{r}_high")]
     return joined.select(*columns)

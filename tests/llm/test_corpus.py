@@ -139,6 +139,18 @@ def test_quality_on_held_out_texts(spark, empty):
     assert quality_classifier.quality_scores(empty, labels, F.lit(True), F.lit(1), label_col="label").count() == 0
 
 
+def test_fences_move_evenly_with_the_size_of_a_group(spark):
+    """Words of 20 letters in one source, of 5 in the rest of the language."""
+    def high(n: int) -> float:
+        ratios = {r: F.lit(0.0) for r in quality_rules.RATIOS}
+        stats = spark.range(n + 5000).select(
+            F.lit("en").alias("lang"), F.when(F.col("id") < n, "own").otherwise("rest").alias("source"),
+            *(c.alias(r) for r, c in (ratios | {"word_length": F.when(F.col("id") < n, 20.0).otherwise(5.0)}).items()))
+        return quality_rules.adaptive_fences(stats).filter("source = 'own'").first().word_length_high
+    before, after, large = high(199), high(200), high(2000)
+    assert 0 < after - before < 0.1 and after < large
+
+
 def test_windows_that_lean_to_toxic_texts():
     ordinary = [["the", "odd"]] * 5 + [["the"]] * 95
     toxic = [["the", "odd", "rude"]] * 8 + [["the", "rare"]] * 2
