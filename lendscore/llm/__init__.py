@@ -12,7 +12,10 @@ Each module holds one operator over a table of documents, pages or vectors:
 * ``token_counts``        -- token counts of whole texts;
 * ``packing``             -- fixed-length training sequences of related texts;
 * ``html_text``           -- the main text of web pages;
-* ``vector_duplicates``   -- groups of nearly equal embedding vectors.
+* ``vector_duplicates``   -- groups of nearly equal embedding vectors;
+* ``repeated_runs``       -- passages that repeat themselves word for word;
+* ``mixing``              -- sources mixed to target weights;
+* ``phrases``             -- phrases whose words hold together.
 
 ``jobs`` applies them to a folder of tables.
 """

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from lendscore.llm import (
     byte_pair_encoding as bpe,
     html_text,
+    mixing,
     near_duplicates as nd,
     packing,
+    phrases,
     quality_classifier,
     quality_rules,
     secrets,
@@ -102,3 +104,13 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
         _documents(spark, tables), labels, learn=fold(F.col("id")) != 0, part=fold(F.col("id")) - 1)
     return scores.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_windows")
+
+
+def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words a mix of 150% of the corpus takes of each document, sources weighing 5, 2 and 1 in turn."""
+    return mixing.mix_sources(_documents(spark, tables))
+
+
+def frequent_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases per language whose words hold together best."""
+    return phrases.collocations(_documents(spark, tables))
