@@ -57,6 +57,33 @@ def channel_features_from_daily(daily: DataFrame) -> DataFrame:
     return per_channel.groupBy("ACCOUNT_NUM").agg(*aggs)
 
 
+def account_activity(txns: DataFrame) -> DataFrame:
+    """One row per account: each channel's amount, transactions and active days.
+
+    ``txns`` has ``ACCOUNT_NUM``, ``channel``, ``value_date`` and ``amount``.  The
+    row stays small however busy the account is, since a window has at most 184
+    days, and it can be kept up to date as transactions arrive.
+    """
+    aggs = []
+    for channel in config.FEATURE_CHANNELS:
+        here = F.col("channel") == channel
+        aggs += [F.sum(F.when(here, F.coalesce("amount", F.lit(0.0)))).alias(f"{channel}_amt"),
+                 F.count_if(here).alias(f"{channel}_cnt"),
+                 F.collect_set(F.when(here, F.col("value_date"))).alias(f"{channel}_days")]
+    return txns.groupBy("ACCOUNT_NUM").agg(*aggs)
+
+
+def features_from_activity(activity: DataFrame) -> DataFrame:
+    """The 13 feature columns of ``account_activity`` rows; a channel without activity gives nulls."""
+    def periods(channel, grain):
+        days = F.col(f"{channel}_days")
+        return F.size(days if grain == "day" else F.array_distinct(F.transform(days, lambda d: F.date_trunc(grain, d))))
+
+    return activity.select("ACCOUNT_NUM", *[
+        F.try_divide(F.col(f"{channel}_{measure}").cast("double"), periods(channel, grain)).alias(name)
+        for name, channel, grain, measure in config.CHANNEL_FEATURES])
+
+
 def transaction_features(txns: DataFrame, codes: DataFrame, as_of, months: int = 6) -> DataFrame:
     return channel_features_from_daily(daily_channel_activity(txns, codes, as_of, months))
 

@@ -8,31 +8,32 @@ Plan (Structured Streaming, one query):
    of 61 days: rows arrive at most 60 days after ``txn_ts``, so a repeated
    id is always recognised and no in-window row is ever dropped as late;
 4. stream-static join with the channel lookup;
-5. streaming aggregation to (account, channel, day) in update mode -- the
-   state holds at most one row per account, channel and day of the window,
-   and partial aggregation keeps a hot account from landing in one task;
-6. ``foreachBatch``: append the updated day totals to a log table (one
-   partition per batch id, rewritten if a batch is replayed), recompute the
-   features of the accounts touched by the batch from the latest day totals,
-   and append them to the feature log.
-
-The current feature table is the latest row per account in the feature
-log: an upsert by ``ACCOUNT_NUM``.  Source offsets, dedup and aggregation
-state live in the checkpoint, so a restart resumes without losing or
-repeating rows, and a replayed batch rewrites the same partitions.
+5. streaming aggregation to one row of activity per account in update mode;
+   partial aggregation keeps a hot account from landing in one task;
+6. ``foreachBatch``: turn the changed accounts' activity into features and
+   upsert them into the feature table by ``ACCOUNT_NUM``.
+
+A batch reads its own rows, the state of the accounts they touch, and the
+feature table, which has one row per account; it costs the same however many
+batches came before.  Source offsets and state live in the checkpoint, so a
+restart resumes without losing or repeating rows.  Each batch writes a new
+version of the table from the one before it, so a replayed batch gives the same
+table and readers never see half of one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendscore import config
 from lendscore.functions.dates import in_trailing_months
-from lendscore.operators.transactions import FEATURE_COLUMNS, channel_features_from_daily
+from lendscore.operators.transactions import FEATURE_COLUMNS, account_activity, features_from_activity
+from lendscore.sources.tables import new_version, newest_version, subfolders
 
 WATERMARK = "61 days"
+FEATURE_SCHEMA = "ACCOUNT_NUM string, " + ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
 
 
 def feed_schema() -> T.StructType:
@@ -45,37 +46,38 @@ def feed_schema() -> T.StructType:
     ])
 
 
-def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the highest batch id per key (the log's current state)."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+def current_features(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """The feature table after the latest batch, or after the latest one numbered below ``before``."""
+    batches = sorted((int(name.split("=")[1]) for name in subfolders(spark, f"{state_dir}/features")), reverse=True)
+    for batch in batches:
+        if before is None or batch < before:
+            try:
+                return spark.read.schema(FEATURE_SCHEMA).parquet(newest_version(spark, f"{state_dir}/features/batch={batch}"))
+            except FileNotFoundError:   # a batch that was cut off
+                continue
+    return spark.createDataFrame([], FEATURE_SCHEMA)
 
 
-def current_features(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The feature table: latest features per account across all batches."""
-    log = spark.read.parquet(f"{state_dir}/feature_log")
-    return _latest(log, ["ACCOUNT_NUM"]).select("ACCOUNT_NUM", *FEATURE_COLUMNS)
+class _FeatureWriter:
+    """Writes the feature table of each batch and removes its own tables once two newer ones exist."""
 
-
-class _BatchWriter:
     def __init__(self, state_dir: str):
         self.state_dir = state_dir
+        self.written: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        day_log = f"{self.state_dir}/day_log"
-        feat_log = f"{self.state_dir}/feature_log"
-        updates = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(day_log))
-        # Read back what was written: using ``batch`` again would repeat the stateful plan.
-        days = spark.read.schema(updates.schema).parquet(day_log).where(F.col("batch_id") <= batch_id)
-        touched = days.where(F.col("batch_id") == batch_id).select("ACCOUNT_NUM").distinct()
-        current = _latest(days.join(touched, "ACCOUNT_NUM", "left_semi"), ["ACCOUNT_NUM", "channel", "day"])
-        feats = channel_features_from_daily(current.select("ACCOUNT_NUM", "channel", "day", "amt", "cnt"))
-        (feats.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(feat_log))
+        whole = F.struct(*FEATURE_COLUMNS)
+        # The batch is used once: using it again would repeat the stateful plan.
+        new = features_from_activity(batch).select("ACCOUNT_NUM", whole.alias("new"))
+        old = current_features(spark, self.state_dir, before=batch_id).select("ACCOUNT_NUM", whole.alias("old"))
+        table = old.join(new, "ACCOUNT_NUM", "full").select("ACCOUNT_NUM", F.coalesce("new", "old").alias("f"))
+        path = new_version(f"{self.state_dir}/features/batch={batch_id}")
+        table.select("ACCOUNT_NUM", "f.*").write.parquet(path)
+        self.written.append(path)
+        while len(self.written) > 2:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(self.written.pop(0))
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def start_feature_stream(spark: SparkSession, feed_path: str, codes: DataFrame, state_dir: str,
@@ -90,13 +92,9 @@ def start_feature_stream(spark: SparkSession, feed_path: str, codes: DataFrame,
     unique = (feed.where(in_trailing_months("value_date", as_of, months))
               .withWatermark("txn_ts", WATERMARK)
               .dropDuplicatesWithinWatermark(["txn_id"]))
-    daily = (unique.join(lookup, "txn_code", "inner")
-             .groupBy("ACCOUNT_NUM", "channel", F.col("value_date").alias("day"))
-             .agg(F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).alias("amt"),
-                  F.count(F.lit(1)).alias("cnt")))
-    writer = (daily.writeStream.outputMode("update")
+    writer = (account_activity(unique.join(lookup, "txn_code", "inner")).writeStream.outputMode("update")
               .option("checkpointLocation", f"{state_dir}/checkpoint")
-              .foreachBatch(_BatchWriter(state_dir)))
+              .foreachBatch(_FeatureWriter(state_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
