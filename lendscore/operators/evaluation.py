@@ -90,9 +90,9 @@ def roc_curve(df: DataFrame, label: str = "label", score: str = "score",
     """ROC points: the origin (step 0), then one point per distinct score
     in descending order with rates of rows scoring at or above it."""
     counts = score_counts(df, label, score).withColumn("__one", F.lit(1))
-    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).collect()[0]
-    P, N = int(totals["P"] or 0), int(totals["N"] or 0)
     ranked = running_sums(counts, "score", ["pos", "neg", "__one"], descending=True)
+    totals = ranked.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).collect()[0]
+    P, N = int(totals["P"] or 0), int(totals["N"] or 0)
     pts = ranked.select(
         F.col("cum___one").cast("int").alias("step"),
         F.col("score").alias("threshold"),

@@ -25,6 +25,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscore.sources.tables import materialize
+
 ROWS_PER_BUCKET = 1_000_000
 
 
@@ -44,7 +46,8 @@ def running_sums(df: DataFrame, key: str, values: Sequence[str], descending: boo
     """
     spark = df.sparkSession
     sort_key = (-F.col(key) if descending else F.col(key)).cast("double")
-    keyed = df.withColumn("__sk", sort_key)
+    # Counted, cut, totalled and ranked: four passes over rows that are computed once.
+    keyed = materialize(df.withColumn("__sk", sort_key), "keyed-rows")
     n = keyed.count()
     b = _buckets_for(n, buckets)
     probs = [i / b for i in range(1, b)]

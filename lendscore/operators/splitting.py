@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendscore.functions import person_key
 from lendscore.functions.draws import uniform_draw
 from lendscore.operators.ordering import global_rank
+from lendscore.sources.tables import materialize
 
 TEST_REMAINDERS = (0, 1, 2)
 
@@ -41,7 +42,9 @@ def stratified_folds(persons: DataFrame, label: str, k: int = 10, seed: int = 0,
     most one.  The global rank is computed by bucketed windows with offsets,
     never in a single task.
     """
-    classes = sorted(r[0] for r in persons.select(label).distinct().collect())
+    persons = materialize(persons, "persons")
+    sizes = dict(persons.groupBy(label).agg(F.count(F.lit(1))).collect())
+    classes = sorted(sizes)
     code = F.lit(0)
     for i, c in enumerate(classes):
         code = F.when(F.col(label) == F.lit(c), F.lit(i)).otherwise(code)
@@ -49,11 +52,10 @@ def stratified_folds(persons: DataFrame, label: str, k: int = 10, seed: int = 0,
              .withColumn("__class", code)
              .withColumn("__key", F.col("__class").cast("double") + uniform_draw(seed, F.col(id_col))))
     ranked = global_rank(keyed, "__key", tiebreak=[id_col])
-    counts = {r["__class"]: r["n"] for r in keyed.groupBy("__class").agg(F.count(F.lit(1)).alias("n")).collect()}
     offset, start = F.lit(0), 0
-    for i in range(len(classes)):
+    for i, c in enumerate(classes):
         offset = F.when(F.col("__class") == i, F.lit(start)).otherwise(offset)
-        start += counts.get(i, 0)
+        start += sizes[c]
     return (ranked.withColumn("fold", ((F.col("rank") - offset) % k).cast("int"))
             .drop("__class", "__key", "rank"))
 
