@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscore.operators.prepare import FeatureState
+from lendscore.sources.tables import subfolders
 
 MODEL_KINDS = ["logistic", "logistic_balanced", "linear_svm", "random_forest", "gradient_boosting",
                "subsampled_boosting", "mlp"]
@@ -144,7 +145,12 @@ def predict(kind: str, model, df: DataFrame, features: Sequence[str], keep: Sequ
     """``keep`` columns plus ``default_prob`` (null for the SVM) and
     ``predicted_status`` (1 when the probability is above 0.5; the SVM's
     own label)."""
-    scored = model.transform(assemble(df, features))
+    return predict_vectors(kind, model, assemble(df, features), keep)
+
+
+def predict_vectors(kind: str, model, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """As ``predict``, for rows whose predictors are already one vector, ``features``."""
+    scored = model.transform(df)
     if kind == "linear_svm":
         prob = F.lit(None).cast("double")
         status = F.col("prediction").cast("int")
@@ -188,7 +194,7 @@ class ScoringModel:
     def load(cls, spark, path: str) -> "ScoringModel":
         """Load a version folder, or the newest version under ``path``."""
         if not _exists(spark, f"{path}/state"):
-            versions = sorted(v for v in _subfolders(spark, path) if v.startswith("v"))
+            versions = sorted(v for v in subfolders(spark, path) if v.startswith("v"))
             if not versions:
                 raise FileNotFoundError(f"no saved model under {path}")
             path = f"{path.rstrip('/')}/{versions[-1]}"
@@ -213,11 +219,3 @@ def _fs_path(spark, path: str):
 def _exists(spark, path: str) -> bool:
     jpath, fs = _fs_path(spark, path)
     return bool(fs.exists(jpath))
-
-
-def _subfolders(spark, path: str) -> list[str]:
-    jpath, fs = _fs_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
-
