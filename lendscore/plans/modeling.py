@@ -6,9 +6,9 @@ Flow (split first, so nothing synthetic or held out leaks into training):
            -> prepare train / test -> oversample train only -> fit -> evaluate
            on real test rows -> save state and model together
 
-The oversampled training set is checkpointed to the shared work folder
-before the iterative fits, so every MLlib pass reads materialised rows
-instead of recomputing the neighbour search.  Cross-validation fits run in
+Prepared, oversampled and scored rows are written to the shared work folder,
+so every MLlib pass and every metric reads finished rows instead of
+recomputing the neighbour search or the predictions.  Cross-validation fits run in
 a thread pool: each fit is itself a distributed MLlib job, and the pool only
 keeps the cluster busy while small folds are scheduled.
 """
@@ -36,7 +36,7 @@ from lendscore.operators.splitting import train_test_split as seeded_split
 from lendscore.session import default_output_root, scratch_path, work_root
 from lendscore.sources import read_table, write_delimited_run
 from lendscore.sources.delimited import read_delimited
-from lendscore.sources.tables import read_run_table, write_run_table
+from lendscore.sources.tables import materialize, read_run_table, write_run_table
 
 log = logging.getLogger(__name__)
 
@@ -75,11 +75,10 @@ def prepare_training(spark: SparkSession, tables_dir: str, seed: int = 0) -> Tra
     test_raw = rows.where(F.col("split") == "test")
     state = fit_feature_state(train_raw)
     keep = ID_COLUMNS + ["label"]
-    train = state.transform(train_raw, keep=keep).cache()
-    test = state.transform(test_raw, keep=keep).cache()
+    train = materialize(state.transform(train_raw, keep=keep), "training-rows")
+    test = materialize(state.transform(test_raw, keep=keep), "test-rows")
     over, fallback = oversample(train, state, seed)
-    over = right_sized(over.checkpoint(eager=True))
-    return TrainingData(state, train, test, over, fallback)
+    return TrainingData(state, train, test, right_sized(materialize(over, "oversampled-rows")), fallback)
 
 
 FIT_MEMORY_BYTES = 700_000_000
@@ -102,9 +101,13 @@ def _test_predictions(kind: str, model, data: TrainingData) -> DataFrame:
         "ACCOUNT_NUM", "ID_NUMBER", F.col("label").cast("int"), "default_prob", "predicted_status")
 
 
-def _metrics_long(pred: DataFrame, with_auc: bool) -> dict[str, float]:
-    """Hold-out metrics as a small dict (aggregates only reach the driver)."""
-    p = pred.select("label", F.col("predicted_status").alias("prediction"), F.col("default_prob").alias("score"))
+def holdout_metrics(pred: DataFrame, with_auc: bool = True) -> dict[str, float]:
+    """Hold-out metrics as a small dict (aggregates only reach the driver).
+
+    The rows are scored once, whatever the number of metrics.
+    """
+    p = materialize(pred.select(F.col("label").cast("int"), F.col("predicted_status").alias("prediction"),
+                                F.col("default_prob").alias("score")), "test-predictions")
     rep = {r["class_name"]: r for r in EV.classification_report(p).collect()}
     acc = EV.accuracy(p).collect()[0]["accuracy"]
     hard = EV.hard_label_auc(p).collect()[0]["hard_auc"]
@@ -132,7 +135,7 @@ def train_default_model(spark: SparkSession, tables_dir: str, model_dir: str | N
     scoring = ScoringModel(PRODUCTION_MODEL, data.state, model)
     scoring.save(model_dir or default_model_dir(spark, tables_dir))
     pred = _test_predictions(PRODUCTION_MODEL, model, data)
-    m = _metrics_long(pred, with_auc=True)
+    m = holdout_metrics(pred, with_auc=True)
     counts = data.train.agg(F.count(F.lit(1))).collect()[0][0], data.test.agg(F.count(F.lit(1))).collect()[0][0]
     order = ["accuracy", "roc_auc", "hard_label_auc", "precision_0", "recall_0", "precision_1", "recall_1",
              "weighted_f1"]
@@ -241,7 +244,7 @@ def compare_models_holdout(spark: SparkSession, tables_dir: str, settings: Model
     def one(kind):
         model = fit_model(kind, data.oversampled, data.state.columns, settings)
         pred = _test_predictions(kind, model, data)
-        return kind, _metrics_long(pred, with_auc=kind != "linear_svm")
+        return kind, holdout_metrics(pred, with_auc=kind != "linear_svm")
 
     with ThreadPoolExecutor(max_workers=fit_workers(spark, len(MODEL_KINDS))) as pool:
         for kind, m in pool.map(one, MODEL_KINDS):
@@ -264,7 +267,7 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 10, see
     rows = examples(spark, tables_dir).where(F.col("split") == "train")
     persons = rows.groupBy("ID_NUMBER").agg(F.max("label").alias("label"))
     folds = folds_of(persons, "label", k=k, seed=seed).select("ID_NUMBER", "fold")
-    rows = rows.join(folds, "ID_NUMBER").cache()
+    rows = materialize(rows.join(folds, "ID_NUMBER"), "fold-rows")
     keep = ID_COLUMNS + ["label"]
 
     def fold_data(i):
@@ -272,7 +275,8 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 10, see
         held = rows.where(F.col("fold") == i)
         state = fit_feature_state(fit_rows)
         over, _ = oversample(state.transform(fit_rows, keep=keep), state, seed)
-        return state, right_sized(over.checkpoint(eager=True)), state.transform(held, keep=keep).cache()
+        return (state, right_sized(materialize(over, "oversampled-rows")),
+                materialize(state.transform(held, keep=keep), "held-out-rows"))
 
     def fit_and_score(kind, i):
         state, over, held = folds_data[i]
@@ -289,9 +293,6 @@ def cross_validate_models(spark: SparkSession, tables_dir: str, k: int = 10, see
         fits = [(forests if kind == "random_forest" else pool).submit(fit_and_score, kind, i)
                 for kind in sorted(models, key=lambda m: m != "gradient_boosting") for i in range(k)]
         results = [f.result() for f in as_completed(fits)]
-    for _, _, held in folds_data:
-        held.unpersist()
-    rows.unpersist()
     table = spark.createDataFrame(results, "model_name string, fold_idx int, f1 double")
     root = output_root or default_output_root(spark, tables_dir)
     write_run_table(table, root, "cv_fold_results", as_of)

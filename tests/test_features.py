@@ -169,7 +169,8 @@ def test_transactions_plan_dedups_before_aggregating(spark):
     txns = spark.createDataFrame([(1, "A", 101, dt.date(2019, 1, 7), 10.0)],
                                  "txn_id long, ACCOUNT_NUM string, txn_code int, value_date date, amount double")
     plan = TX.transaction_features(txns, codes, dt.date(2019, 2, 15))._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
+    # Children are printed below their parents: copies go before anything is added up per account.
+    assert 0 < plan.index("HashAggregate(keys=[ACCOUNT_NUM") < plan.index("keys=[txn_id")
     assert "PythonUDF" not in plan
 
 
