@@ -9,8 +9,8 @@ Exact nearest neighbours, without a row for each pair:
 
 * exact copies are collapsed into distinct points with multiplicities, so a
   large group of identical rows neither lands in one task nor pairs with itself;
-* the points of a group are dealt into blocks of about ``BLOCK_POINTS``, and
-  each task compares one block with one other in NumPy;
+* the points of a group are dealt into blocks of about ``BLOCK_POINTS``, each
+  packed into one row; blocks meet in pairs and are compared in NumPy;
 * only a point's k best of a block are shuffled, with the sum of its distances.
 
 The work grows with the square of a group's distinct points, in even pieces.
@@ -22,7 +22,7 @@ partitioning.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,25 +31,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscore.functions.draws import int_draw, uniform_draw
-from lendscore.session import work_root
+from lendscore.sources.tables import materialize
 
-BLOCK_POINTS = 2048
+BLOCK_POINTS = 8192
 
 
 def _features_array(features: Sequence[str]) -> F.Column:
     return F.array(*[F.col(c).cast("double") for c in features])
 
 
-def compare_blocks(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k nearest points of one block for each point of another.
+def pack_block(pdf: pd.DataFrame) -> tuple[bytes, bytes, bytes]:
+    """The ids, copies and coordinates of a block of points, sorted by id."""
+    pdf = pdf.sort_values("__rid")   # a stable sort by distance then breaks ties by id
+    return (pdf["__rid"].to_numpy(np.int64).tobytes(), pdf["__m"].to_numpy(np.int64).tobytes(),
+            np.stack(pdf["__v"].to_numpy()).astype(np.float64).tobytes())
 
-    Rows with ``asks`` are the points that look for neighbours.  ``far`` sums
-    the distances to all rows of the other block, copies included.
+
+def compare_blocks(asking: tuple, others: tuple, k: int) -> pd.DataFrame:
+    """The k nearest points of one packed block for each point of another.
+
+    ``far`` sums the distances to all rows of the other block, copies included.
     """
-    asking = pdf[pdf["asks"]]
-    others = pdf[~pdf["asks"]].sort_values("__rid")   # a stable sort then breaks ties by id
-    a, b = np.stack(asking["__v"].to_numpy()), np.stack(others["__v"].to_numpy())
-    ids, copies = others["__rid"].to_numpy(), others["__m"].to_numpy()
+    own, _, a = _unpack(*asking)
+    ids, copies, b = _unpack(*others)
     near_ids, near_distances, far = [], [], []
     for at in range(0, len(a), 256):
         part = a[at:at + 256]
@@ -58,13 +62,17 @@ def compare_blocks(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
             squares += np.subtract.outer(part[:, column], b[:, column]) ** 2
         distances = np.sqrt(squares)
         far.extend(distances @ copies)
-        distances[asking["__rid"].to_numpy()[at:at + 256, None] == ids] = np.inf
+        distances[own[at:at + 256, None] == ids] = np.inf
         for row, best in zip(distances, np.argsort(distances, axis=1, kind="stable")[:, :k]):
             best = best[row[best] < np.inf]
             near_ids.append(ids[best])
             near_distances.append(row[best])
-    return pd.DataFrame({"__rid": asking["__rid"].to_numpy(), "far": far, "ids": near_ids,
-                         "distances": near_distances})
+    return pd.DataFrame({"__rid": own, "far": far, "ids": near_ids, "distances": near_distances})
+
+
+def _unpack(ids: bytes, copies: bytes, points: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids = np.frombuffer(ids, np.int64)
+    return ids, np.frombuffer(copies, np.int64), np.frombuffer(points, np.float64).reshape(len(ids), -1)
 
 
 def nearest_points(points: DataFrame, k: int, group: str = "__group", block_points: int = BLOCK_POINTS) -> DataFrame:
@@ -75,21 +83,31 @@ def nearest_points(points: DataFrame, k: int, group: str = "__group", block_poin
     all rows of the group) and ``near`` (distance and id, nearest first, ties
     by id; fewer than k in a small group).
     """
-    blocks = points.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block_points).alias("blocks"))
-    dealt = (points.join(blocks, group)
-             .withColumn("own", F.pmod(F.xxhash64("__rid"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumn("side", F.explode(F.array(
-                 F.struct(F.col("own").alias("a"), F.col("other").alias("b"), F.lit(True).alias("asks")),
-                 F.struct(F.col("other").alias("a"), F.col("own").alias("b"), F.lit(False).alias("asks")))))
-             .select(group, "side.*", "__rid", "__v", "__m"))
-
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf["asks"].all() or not pdf["asks"].any():   # hashing left one block empty
-            return pd.DataFrame()
-        return compare_blocks(pdf, k)
-
-    found = dealt.groupBy(group, "a", "b").applyInPandas(
+    sizes = points.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block_points).alias("blocks"))
+    dealt = points.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("__rid"), "blocks"))
+
+    def pack(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, *pack_block(pdf))])
+
+    packed = materialize(dealt.groupBy(group, "block").applyInPandas(
+        pack, f"{group} {points.schema[group].dataType.simpleString()}, block long, ids binary, copies binary, points binary"),
+        "packed-points")
+    # Each pair of blocks meets once; neither side's points become rows.
+    blocks = packed.select(group, "block")
+    pairs = blocks.withColumnRenamed("block", "a").join(blocks.withColumnRenamed("block", "b"), group).where("a <= b")
+    for side in "ab":
+        content = packed.select(group, F.col("block").alias(side), F.struct("ids", "copies", "points").alias(f"block_{side}"))
+        pairs = pairs.join(content, [group, side])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for a, b, one, other in zip(batch["a"], batch["b"], batch["block_a"], batch["block_b"]):
+                one, other = (tuple(block[c] for c in ("ids", "copies", "points")) for block in (one, other))
+                yield compare_blocks(one, other, k)
+                if a != b:
+                    yield compare_blocks(other, one, k)
+
+    found = pairs.select("a", "b", "block_a", "block_b").mapInPandas(
         compare, "__rid long, far double, ids array<long>, distances array<double>")
     best = F.flatten(F.collect_list(F.arrays_zip(F.col("distances").alias("distance"), F.col("ids").alias("id"))))
     return found.groupBy("__rid").agg(F.sum("far").alias("far"), F.slice(F.array_sort(best), 1, k).alias("near"))
@@ -124,7 +142,8 @@ def _synthesize(pts: DataFrame, nearest: DataFrame, quotas: dict, features: Sequ
     are its m - 1 copies (distance 0) followed by the distinct neighbours,
     each repeated by its own multiplicity.  Each group's rows are spread
     evenly over its rows; the remainder goes to the rows first in a seeded
-    order, where copies of a point are adjacent.
+    order, where copies of a point are adjacent.  A row alone in its group is
+    repeated.
     """
     from lendscore.operators.ordering import running_sums
     feats = list(features)
@@ -155,7 +174,7 @@ def _synthesize(pts: DataFrame, nearest: DataFrame, quotas: dict, features: Sequ
     before = F.col("cum___m") - F.col("__off")
     extra = F.least(F.greatest(F.col("__q") % F.col("__mc") - before, F.lit(0)), F.col("__m"))
     n_new = (F.floor(F.col("__q") / F.col("__mc")) * F.col("__m") + extra).cast("long")
-    seeds = (ranked.withColumn("__n", n_new).where((F.col("__n") > 0) & (F.col("__k") > 0))
+    seeds = (ranked.withColumn("__n", n_new).where(F.col("__n") > 0)
              .join(slots, "__rid", "left"))
     # Two-level expansion: chunks first, spread over tasks, then rows.
     chunked = (seeds.withColumn("__chunk", F.explode(F.sequence(F.lit(0), F.ceil(F.col("__n") / CHUNK_ROWS) - 1)))
@@ -165,7 +184,7 @@ def _synthesize(pts: DataFrame, nearest: DataFrame, quotas: dict, features: Sequ
     r = (int_draw(seed, F.col("__k"), F.col("__rid"), F.col("__j"), F.lit(1)) + 1).cast("long")
     u = uniform_draw(seed, F.col("__rid"), F.col("__j"), F.lit(2))
     picked = F.filter(F.col("__nbrs"), lambda e: (e["lo"] < F.col("__r")) & (F.col("__r") <= e["hi"]))[0]["y"]
-    y = F.when(F.col("__r") <= F.col("__m") - 1, F.col("__v")).otherwise(picked)
+    y = F.when((F.col("__r") <= F.col("__m") - 1) | (F.col("__k") == 0), F.col("__v")).otherwise(picked)
     new = F.zip_with(F.col("__v"), F.col("__y"), lambda a, b: a + F.col("__u") * (b - a))
     out = (expanded.withColumn("__r", r).withColumn("__u", u).withColumn("__y", y)
            .select(group, *carry, new.alias("__new")))
@@ -198,8 +217,7 @@ def smote(df: DataFrame, features: Sequence[str], label: str, minority_value, k:
                 .select(F.lit(0).alias("__group"), *[F.col(c).cast("double").alias(c) for c in feats]))
     pts = _distinct_points(minority, feats, "__group")
     k = min(k, n_min - 1)
-    work_root(df.sparkSession)
-    nearest = nearest_points(pts, k).checkpoint()
+    nearest = materialize(nearest_points(pts, k), "nearest-points")
     new = _synthesize(pts, nearest, {0: need}, feats, k, seed, "__group")
     new = new.select(F.lit(minority_value).cast(df.schema[label].dataType).alias(label),
                      *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in others],
@@ -213,41 +231,43 @@ def kmeans_smote(df: DataFrame, features: Sequence[str], label: str = "label", m
     """Cluster all rows, then oversample inside minority-dense clusters.
 
     A cluster is eligible when (majority + 1) / (minority + 1) < ``threshold``
-    and it has at least two minority rows.  The rows to add are shared among
+    and it has at least two minority rows that differ.  The rows to add are shared among
     eligible clusters in proportion to density^``density_power`` / minority,
     by largest remainder, where density is the mean distance between the
     cluster's minority rows.  With no eligible cluster, plain SMOTE over all
-    minority rows is used and ``fallback`` is set.
+    minority rows is used and ``fallback`` is set; a lone minority row is
+    repeated.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
     feats = list(features)
     power = float(len(feats) if density_power is None else density_power)
-    work_root(df.sparkSession)
     vec = VectorAssembler(inputCols=feats, outputCol="__vec").transform(df)
     # k-means needs at least as many distinct points as clusters.
     k_clusters = max(1, df.select(*feats).distinct().limit(clusters).count())
     model = KMeans(k=k_clusters, seed=seed, featuresCol="__vec", predictionCol="cluster", maxIter=20).fit(vec)
     # Reused for the cluster statistics, the minority rows and the output.
-    clustered = (model.transform(vec).drop("__vec").withColumn("cluster", F.col("cluster").cast("int"))
-                 .checkpoint())
+    clustered = materialize(model.transform(vec).drop("__vec").withColumn("cluster", F.col("cluster").cast("int")),
+                            "clustered-rows")
     is_min = F.col(label) == F.lit(minority_value)
     stats = clustered.groupBy("cluster").agg(F.count_if(is_min).alias("mc"), F.count_if(~is_min).alias("jc")).collect()
     n_min = sum(r["mc"] for r in stats)
     n_maj = sum(r["jc"] for r in stats)
     need = n_maj - n_min
     base = clustered.withColumn("synthetic", F.lit(False))
-    if need <= 0 or n_min < 2:
+    if need <= 0 or not n_min:
         return OversampleResult(base, False, 0)
-    eligible = {r["cluster"]: r["mc"] for r in stats if r["mc"] >= 2 and (r["jc"] + 1) / (r["mc"] + 1) < threshold}
-    fallback = not eligible
     minority = clustered.where(is_min)
+    differ = dict(minority.groupBy("cluster", _features_array(feats)).count().groupBy("cluster").count().collect())
+    eligible = {r["cluster"]: r["mc"] for r in stats
+                if differ.get(r["cluster"], 0) >= 2 and (r["jc"] + 1) / (r["mc"] + 1) < threshold}
+    fallback = not eligible
     if not fallback:
         minority = minority.where(F.col("cluster").isin(list(eligible)))
     minority = minority.select((F.lit(0) if fallback else F.col("cluster")).alias("__group"), "cluster", *feats)
     pts = _distinct_points(minority, feats, "__group", carry=["cluster"])
     # Equal rows share a cluster, so a point's id is unique with the cluster carried along.
-    nearest = nearest_points(pts, k).checkpoint()
+    nearest = materialize(nearest_points(pts, k), "nearest-points")
     if fallback:
         quotas = {0: need}
     else:

@@ -123,6 +123,24 @@ def test_kmeans_smote_falls_back_without_dense_cluster(spark):
     assert c[0] == c[1] == 100
 
 
+def test_kmeans_smote_repeats_a_lone_minority_row(spark):
+    rows = [(0, float(i), 0.0) for i in range(30)] + [(1, 7.5, 3.0)]
+    res = S.kmeans_smote(spark.createDataFrame(rows, "label int, f1 double, f2 double"), ["f1", "f2"], clusters=3)
+    assert res.fallback
+    assert [(r["f1"], r["f2"]) for r in res.rows.where("label = 1").collect()] == [(7.5, 3.0)] * 30
+
+
+def test_kmeans_smote_needs_rows_that_differ(spark):
+    """A cluster of copies alone is not eligible; one with two points is."""
+    far = [(0, float(i), 0.0) for i in range(30)]
+    copies = spark.createDataFrame(far + [(1, 500.0, 500.0)] * 5, "label int, f1 double, f2 double")
+    res = S.kmeans_smote(copies, ["f1", "f2"], clusters=2)
+    assert res.fallback and res.rows.where("label = 1 and f1 = 500 and f2 = 500").count() == 30
+    two = spark.createDataFrame(far + [(1, 500.0, 500.0)] * 4 + [(1, 501.0, 500.0)], "label int, f1 double, f2 double")
+    res = S.kmeans_smote(two, ["f1", "f2"], clusters=2)
+    assert not res.fallback and res.eligible_clusters == 1 and res.rows.where("label = 1").count() == 30
+
+
 def test_largest_remainder_shares_exactly():
     shares = S._largest_remainder(10, [(0, 2, 1.0), (1, 4, 2.0), (2, 3, 0.0)], power=2.0)
     assert sum(shares) == 10 and shares[2] == 0
