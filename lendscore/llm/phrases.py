@@ -13,8 +13,9 @@ be part of a frequent phrase, so windows end there.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,111 +30,187 @@ from lendscore.llm.storage import store
 #: than slots times the threshold, windows end less often and the second pass
 #: writes more; the result is the same.
 SLOT_BITS = 27
-#: Bits of one row of the bitmap.
+#: Slots in one row of the bitmap (as a power of two).
 ROW_BITS = 15
-#: Distinct words remembered per process; the memory is emptied when full.
-REMEMBERED = 1_000_000
+#: Bytes of text that are cut into words together.
+CHUNK = 4_000_000
 #: Slots or windows that a task adds up before it passes them on.
-GATHERED = 2_000_000
+GATHERED = 8_000_000
 #: Phrases are ranked in this many parts per language before the final ranking.
 PARTS = 64
 
-#: Characters between which phrases never reach, and A-Z in lower case.
+#: Characters between which phrases never reach, all written as a full stop; a tab is a blank.
 BORDERS = b".,;:!?\n\x0b\x0c\r"
-TABLE = bytes.maketrans(BORDERS, b"." * len(BORDERS)).lower()
-
-
-def tokens(text: str | None) -> list[bytes]:
-    """Words in lower case, with b'.' between pieces."""
-    return (text or "").encode("utf-8", "replace").translate(TABLE).replace(b".", b" . ").split()
-
-
-class _Codes(dict):
-    """A 64-bit number for each word; 0 for a border."""
-
-    def __missing__(self, word: bytes) -> int:
-        code = self[word] = xxhash.xxh3_64_intdigest(word) | 1
-        return code
-
-
-CODES = _Codes({b".": 0})
-
-
-def slots(words: list[bytes], lang: str) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of each word and of each pair of neighbours, -1 at borders."""
-    if len(CODES) > REMEMBERED:
-        CODES.clear()
-        CODES[b"."] = 0
-    codes = np.fromiter(map(CODES.__getitem__, words), np.uint64, len(words))
-    salt, mix = np.uint64(xxhash.xxh3_64_intdigest(lang)), np.uint64(0x9E3779B97F4A7C15)
-    shift = np.uint64(64 - SLOT_BITS)
-    single = (((codes ^ salt) * mix) >> shift).astype(np.int64)
-    pair = ((((codes[:-1] ^ salt) * mix ^ codes[1:]) * mix) >> shift).astype(np.int64)
-    word = codes != 0
-    return np.where(word, single, -1), np.where(word[:-1] & word[1:], pair, -1)
+TABLE = bytes.maketrans(BORDERS + b"\t", b"." * len(BORDERS) + b" ").lower()
+
+#: Odd numbers: two bases for fingerprints, and a factor that spreads bits.
+BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+SPREAD = np.uint64(0xFF51AFD7ED558CCD)
+#: Fingerprints of words this long come from a stronger hash.
+LONG_WORD = 1024
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
+
+
+def _fingerprints(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+    """A polynomial hash of each word, from running sums over all bytes."""
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((raw + np.uint64(1)) * _powers(base, len(raw))[:-1], out=sums[1:])
+    return (sums[ends] - sums[starts]) * _powers(pow(base, -1, 1 << 64), len(raw))[starts]
+
+
+def _spread(codes: np.ndarray) -> np.ndarray:
+    codes = (codes ^ (codes >> np.uint64(32))) * SPREAD
+    return codes ^ (codes >> np.uint64(29))
+
+
+@dataclass
+class Words:
+    """The words of a stretch of text, in order, as arrays."""
+    data: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    codes: np.ndarray     # 64 bits for each word
+    checks: np.ndarray    # 64 more
+    joined: np.ndarray    # does the next word belong to the same piece?
+
+    @classmethod
+    def cut(cls, data: bytes) -> "Words":
+        raw = np.frombuffer(data, np.uint8)
+        border = raw == ord(".")
+        edges = np.flatnonzero(np.diff((raw != ord(" ")) & ~border, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        codes, checks = (_fingerprints(raw, starts, ends, b) for b in BASES)
+        for i in np.flatnonzero(ends - starts >= LONG_WORD):
+            strong = xxhash.xxh3_128_intdigest(data[starts[i]:ends[i]])
+            codes[i], checks[i] = strong >> 64, strong & (1 << 64) - 1
+        borders = np.cumsum(border, dtype=np.int32)
+        return cls(data, starts, ends, codes, checks, borders[starts[1:]] == borders[ends[:-1] - 1])
+
+    def slots(self, lang: str) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each word and of each word with the next one."""
+        shift = np.uint64(64 - SLOT_BITS)
+        codes = _spread(self.codes + np.uint64(xxhash.xxh3_64_intdigest(lang)))
+        return (codes >> shift).astype(np.int64), (_spread(codes[:-1] * SPREAD + codes[1:]) >> shift).astype(np.int64)
+
+    def numbers(self) -> np.ndarray:
+        """A small number for each word, equal for equal words."""
+        codes = self.codes
+        while True:
+            _, first, number = np.unique(codes, return_index=True, return_inverse=True)
+            if (self.checks[first][number] == self.checks).all():
+                return number
+            codes = _spread(codes + self.checks)
+
+
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
+    """Texts of one language at a time, cut between pieces where they are long."""
+    for batch in batches:
+        for lang, texts in batch.groupby("lang")["text"]:
+            data = b".".join(t.encode("utf-8", "replace").translate(TABLE) for t in texts if t)
+            while data:
+                end = len(data)
+                if end > CHUNK:
+                    end = data.rfind(b".", 0, CHUNK) + 1 or data.find(b".", CHUNK) + 1 or end
+                words = Words.cut(data[:end])
+                if len(words.starts):
+                    yield lang, words
+                data = data[end:]
 
 
 def _slot_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def summed(parts):
+    """How often each slot is hit, packed by rows of the bitmap."""
+    def packed(parts):
         slot, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pd.DataFrame({"slot": slot, "n": n})[slot >= 0]
+        rows, first = np.unique(slot >> ROW_BITS, return_index=True)
+        inside = (slot & (1 << ROW_BITS) - 1).astype(np.uint16)
+        cut = lambda values: [v.tobytes() for v in np.split(values, first[1:])]
+        return pd.DataFrame({"row": rows, "slots": cut(inside), "counts": cut(np.minimum(n, 2 ** 32 - 1).astype(np.uint32))})
 
     parts, size = [], 0
-    for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
-            if words := tokens(text):
-                parts += slots(words, lang)
-                size += 2 * len(words)
-            if size > GATHERED:
-                yield summed(parts)
-                parts, size = [], 0
+    for lang, words in _chunks(batches):
+        single, pair = words.slots(lang)
+        parts += [single, pair[words.joined]]
+        size += len(single) + len(pair)
+        if size > GATHERED:
+            yield packed(parts)
+            parts, size = [], 0
     if parts:
-        yield summed(parts)
+        yield packed(parts)
+
+
+def _frequent_udf(least: int):
+    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Add up each row's counts, which arrive one after another, and keep a bit for each frequent slot."""
+        current, counts = None, np.zeros(1 << ROW_BITS, np.int64)
+        bits = lambda: pd.DataFrame({"row": [current], "bits": [np.packbits(counts >= least, bitorder="little").tobytes()]})
+        for batch in batches:
+            for row, slots, more in zip(batch["row"], batch["slots"], batch["counts"]):
+                if row != current:
+                    if current is not None:
+                        yield bits()
+                    current = row
+                    counts[:] = 0
+                counts[np.frombuffer(slots, np.uint16)] += np.frombuffer(more, np.uint32)
+        if current is not None:
+            yield bits()
+    return frequent
 
 
 def _frequent_slots(docs: DataFrame, least: int) -> np.ndarray:
     """A bitmap of the slots that reach the threshold, as bytes."""
-    counts = docs.mapInPandas(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    rows = (counts.filter(F.col("n") >= least).groupBy(F.shiftright("slot", ROW_BITS).alias("row"))
-            .agg(F.bitmap_construct_agg(F.col("slot") % (1 << ROW_BITS)).alias("bits")))
+    counts = docs.mapInPandas(_slot_counts, "row long, slots binary, counts binary")
+    rows = counts.repartition("row").sortWithinPartitions("row").mapInPandas(_frequent_udf(least), "row long, bits binary")
     bitmap = np.zeros((1 << SLOT_BITS - ROW_BITS, (1 << ROW_BITS) // 8), np.uint8)
-    for row, bits in rows.toLocalIterator():
+    for row, bits in rows.collect():   # at most the whole bitmap
         bitmap[row] = np.frombuffer(bits, np.uint8)
     return bitmap.ravel()
 
 
 def _holds(bitmap: np.ndarray, slot: np.ndarray) -> np.ndarray:
-    return (slot >= 0) & (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+    return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def count_windows(words: Words, word: np.ndarray, pair: np.ndarray, longest: int) -> Iterator[tuple[bytes, int]]:
+    """(window, count) of the windows that start at each frequent word and go on while pairs are frequent.
+
+    ``word`` and ``pair`` tell which words and which neighbours may be frequent.
+    """
+    number = words.numbers()
+    at, same = np.flatnonzero(word), number[word]
+    pair = np.append(pair, False)
+    for size in range(1, longest + 1):
+        goes_on = pair[at + size - 1] if size < longest else np.zeros(len(at), bool)
+        _, first, counts = np.unique(same[~goes_on], return_index=True, return_counts=True)
+        begin = at[~goes_on][first]
+        for start, end, n in zip(words.starts[begin].tolist(), words.ends[begin + size - 1].tolist(), counts.tolist()):
+            window = words.data[start:end]
+            yield (b" ".join(window.split()) if b"  " in window else window), n
+        at = at[goes_on]
+        # Windows are equal if their beginnings and last words are.
+        _, same = np.unique(same[goes_on] * len(number) + number[at + size] if len(at) else at, return_inverse=True)
 
 
 def _windows_udf(bitmap, longest: int):
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Counts of the window that starts at each frequent word; '' stands for all words."""
-        found: dict[str, Counter] = defaultdict(Counter)
+        """Window counts of each language; the window '' stands for all words."""
+        found: dict[str, Counter] = {}
 
         def table():
             rows = [(lang, window.decode("utf-8", "replace"), n) for lang, c in found.items() for window, n in c.items()]
             found.clear()
             return pd.DataFrame(rows, columns=["lang", "window", "n"])
 
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                words = tokens(text)
-                if not words:
-                    continue
-                single, pair = slots(words, lang)
-                word, joined = _holds(bitmap.value, single), _holds(bitmap.value, pair)
-                size, alive = np.ones(len(words), np.int64), np.append(joined, False)
-                for step in range(1, longest):
-                    size += alive
-                    alive = alive & np.append(joined[step:], [False] * (step + 1))[:len(words)]
-                counter = found[lang]
-                counter[b""] += int((single >= 0).sum())
-                lone = np.flatnonzero(word & (size == 1)).tolist()
-                counter.update(map(words.__getitem__, lone))
-                starts = np.flatnonzero(word & (size > 1))
-                counter.update(b" ".join(words[i:j]) for i, j in zip(starts.tolist(), (starts + size[starts]).tolist()))
-            if sum(map(len, found.values())) > GATHERED // 4:
+        for lang, words in _chunks(batches):
+            single, pair = words.slots(lang)
+            counter = found.setdefault(lang, Counter())
+            counter[b""] += len(single)
+            frequent = _holds(bitmap.value, pair) & words.joined
+            for window, n in count_windows(words, _holds(bitmap.value, single), frequent, longest):
+                counter[window] += n
+            if sum(map(len, found.values())) > GATHERED // 16:
                 yield table()
         yield table()
     return windows
