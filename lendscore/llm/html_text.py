@@ -28,13 +28,17 @@ BLOCKS = set("""address article aside blockquote body caption center dd details
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary
     table tbody td tfoot th thead tr ul""".split())
 #: Elements whose end tags may not be left out, so nesting can be followed.
-NESTED = set("article aside blockquote details dialog div fieldset figure footer form header main menu nav section table".split())
+NESTED = set("article aside blockquote details dialog div fieldset figure footer form header main menu nav ol section table ul".split())
 ASIDE = {"nav", "aside", "menu", "dialog", "footer"}
 MAIN = {"article", "main"}
 #: Words in class, id and role that mark what isn't the page's own text.
 MARKED = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|
     consent|notice|sidebar|side-bar|comments?|menu|nav|navbar|navigation|breadcrumbs?|footer|header|complementary|
     contentinfo|search|share|social|related|newsletter|popup|modal|widget)(?![a-z])""", re.I | re.X)
+#: Names that settle it inside an article too, where parts of other names may be its subject: "share-price", "related-work".
+SURE = re.compile(r"""(?:class|id|role)\s*=\s*["']?(?:[^"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|comments?|
+    newsletter|popup|modal)(?![a-z])|(?:[^"'>]*\s)?(?:banner|notice|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|search|
+    share|social|related|widget)(?=["'\s>]|\Z))""", re.I | re.X)
 #: Marks of what follows an article and may hold articles of its own.
 FOLLOWS = re.compile(r"""(?:class|id)\s*=\s*["']?[^"'>]*(?<![a-z])(?:comments?|related)(?![a-z])""", re.I)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -58,7 +62,10 @@ class Wrapper:
 
     parent: Wrapper | None
     closed: bool             # an article inside it is a comment or the like
+    doubtful: bool = False   # stands in the article under a name that may be part of its subject
     article: bool = False    # holds an article
+    prose: bool = False      # holds a paragraph
+    short: bool = False      # holds other text than paragraphs and headings
     size: int = 0            # characters inside
     aside: bool = False
 
@@ -82,8 +89,11 @@ class Block:
     def decide(self, known_language: bool) -> None:
         """First pass: label by place, links, length and stop words; 0 leaves it open."""
         stops = self.stops / max(self.words, 1)
-        if self.place == BAD or self.links > 0.5:
+        if self.place == BAD:
             self.label = BAD
+        elif self.links > 0.5:    # a sentence of the article may be one link up to its full stop
+            sentence = self.place == GOOD and self.links < 1 and stops >= 0.15 and self.text[-1] in ".!?"
+            self.label = 0 if sentence else BAD
         elif self.place == GOOD and known_language:      # prose is sure; anything else follows its neighbours there
             self.label = GOOD if stops >= 0.1 and not self.heading else 0
         elif self.words >= LONG:
@@ -109,6 +119,9 @@ def blocks(page: str) -> list[Block]:
             inside.append(wrapper)
             if wrapper:
                 wrapper.size += len(text)
+                prose = out[-1].words >= LONG and out[-1].links <= 0.5
+                wrapper.prose |= prose
+                wrapper.short |= not prose and not heading
         parts.clear()
         linked = 0
 
@@ -137,8 +150,10 @@ def blocks(page: str) -> list[Block]:
                         if wrapper:
                             wrapper.article = True
                 elif tag == "form" or MARKED.search(m[4]):
-                    closed = in_article or article and bool(FOLLOWS.search(m[4])) or bool(wrapper and wrapper.closed)
-                    wrapper = Wrapper(wrapper, closed)
+                    sure = tag == "form" or bool(SURE.search(m[4]))
+                    closed = in_article and sure or article and not in_article and bool(FOLLOWS.search(m[4])) or bool(
+                        wrapper and wrapper.closed)
+                    wrapper = Wrapper(wrapper, closed, doubtful=place == GOOD and not sure)
                     wrappers.append(wrapper)
                 open_tags.append((tag, place, wrapper))
             elif tag in NESTED and any(t == tag for t, _, _ in open_tags):
@@ -152,8 +167,11 @@ def blocks(page: str) -> list[Block]:
         if w.parent:
             w.parent.size += w.size
             w.parent.article |= w.article
+            w.parent.prose |= w.prose
+            w.parent.short |= w.short
     for w in wrappers:
-        w.aside = w.closed or not w.article and 2 * w.size <= size or bool(w.parent and w.parent.aside)
+        other = w.short and not w.prose if w.doubtful else 2 * w.size <= size
+        w.aside = w.closed or not w.article and other or bool(w.parent and w.parent.aside)
     for b, wrapper in zip(out, inside):
         if wrapper and wrapper.aside:
             b.place = BAD
