@@ -25,6 +25,17 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def _documents_in_small_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents, handed to Python functions about a megabyte at a time.
+
+    Tokens take many times the memory of their text, and by default a worker
+    gets 10,000 texts at once, however long.  The setting must hold when the
+    result is computed, so it stays on the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(1 << 20))
+    return _documents(spark, tables)
+
+
 def fold(doc_id: Column) -> Column:
     """One of five folds by a checksum of the id; fold 0 is held out."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5
@@ -47,7 +58,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = bpe.vocabulary("byte_bpe_50k.json")
-    ids = _documents(spark, tables).select("doc_id", bpe.encode_text(F.col("text"), path).alias("ids"))
+    ids = _documents_in_small_batches(spark, tables).select("doc_id", bpe.encode_text(F.col("text"), path).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                       F.sha2(bpe.decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"))
