@@ -62,15 +62,16 @@ def defaults_by_bracket(profile: DataFrame) -> DataFrame:
             .withColumn("default_rate", F.col("defaulters") / F.col("persons")))
 
 
-def training_rows(labels: DataFrame, customers: DataFrame) -> DataFrame:
+def training_rows(labels: DataFrame, customers: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Inner join of person labels to the customer feature extract.
 
     ``ID_NUMBER`` is compared exactly with the normalized id; every matching
     account row (copies included) is one example.  Keeps the label, the ids,
-    the four categoricals and the 28 numeric predictors.
+    the four categoricals, the 28 numeric predictors and the columns of ``also``.
     """
     keep = (["ACCOUNT_NUM", "ID_NUMBER"] + config.CATEGORICAL_PREDICTORS
             + config.NUMERIC_PREDICTORS)
+    keep += [c for c in also if c not in keep]
     lab = labels.select(F.col("cnic").alias("__cnic"), "defaulter")
     joined = keep_columns(customers, keep).join(lab, F.col("ID_NUMBER") == F.col("__cnic"), "inner")
     return joined.select("defaulter", *keep)

@@ -53,10 +53,10 @@ class TrainingData:
     fallback: bool
 
 
-def examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled account rows (label 1 for a defaulter) with the person split."""
+def examples(spark: SparkSession, tables_dir: str, also: tuple = ()) -> DataFrame:
+    """Labelled account rows (label 1 for a defaulter) with the person split, and further columns in ``also``."""
     labels = L.default_labels(read_table(spark, tables_dir, "card_portfolio"))
-    rows = L.with_label(L.training_rows(labels, read_table(spark, tables_dir, "customer_features")))
+    rows = L.with_label(L.training_rows(labels, read_table(spark, tables_dir, "customer_features"), also))
     return person_split(rows)
 
 
