@@ -76,11 +76,20 @@ def weighted_rows(df: DataFrame, label: str = "label") -> tuple[DataFrame, float
 
 
 def fit_model(kind: str, df: DataFrame, features: Sequence[str], settings: ModelSettings | None = None,
-              label: str = "label"):
-    """Fit one candidate model on the prepared rows of ``df``."""
+              label: str = "label", weight: str | None = None):
+    """Fit one candidate model on the prepared rows of ``df``.
+
+    ``weight`` names a column with row weights for a logistic model.
+    """
     s = settings or ModelSettings()
     data = assemble(df, features)
     data = data.withColumn(label, F.col(label).cast("double"))
+    if weight and kind != "logistic":
+        raise ValueError(f"row weights need a logistic model, not {kind}")
+    if weight:
+        total = float(data.agg(F.sum(weight)).first()[0] or 0.0)
+        return C.LogisticRegression(regParam=1.0 / (s.c * max(total, 1.0)), elasticNetParam=0.0, standardization=False,
+                                    maxIter=s.max_iter, tol=1e-8, weightCol=weight, labelCol=label).fit(data)
     if kind in ("logistic", "linear_svm"):
         n = data.count()
         reg = 1.0 / (s.c * max(n, 1))
