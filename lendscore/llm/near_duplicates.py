@@ -24,9 +24,13 @@ SKETCH = 32
 #: standard deviations below the mean), so any 32 - 12 + 1 = 21 values of one
 #: document hold a shared one.
 SHARED = 12
-#: Rounds in which each list links only to one member before the lists'
-#: remaining pairs are formed.
-STAR_ROUNDS = 1
+#: Rounds in which each list's members are compared with one of them go on
+#: while they find a link for every few entries of the lists still open.
+WORTHWHILE = 5
+#: In the end, lists with up to this many members outside their largest
+#: component form all open pairs; the members of longer lists are compared
+#: under an exact bound.
+FEW = 20
 
 
 def shingle_hashes(text: str | None, width: int) -> np.ndarray:
@@ -98,13 +102,55 @@ def _estimated(a: Column, b: Column) -> Column:
     return both * F.lit(SKETCH) >= F.lit(SHARED) * F.size(union)
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, share: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar."""
-    spark = pairs.sparkSession
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) that the estimate on their sketches allows."""
     for end in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("doc").alias(end), F.col("sketch").alias(f"s{end}")), end)
-    likely = store(spark, pairs.filter(_estimated(F.col("sa"), F.col("sb"))).select("a", "b"), "likely-pairs")
-    ends = likely.select(F.col("a").alias("doc")).union(likely.select("b")).distinct()
+    return store(pairs.sparkSession, pairs.filter(_estimated(F.col("sa"), F.col("sb"))).select("a", "b"), "likely-pairs")
+
+
+def _short_list_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of members of a list that lie in different components; one of each pair is outside ``main``."""
+    minor = members.filter("c <> main").select("value", *(F.col(x).alias(y) for x, y in zip(("doc", "n", "c"), "bmd")))
+    return members.join(minor, "value").filter("c <> d and (c = main or c < d)")
+
+
+def _open_pairs(members: DataFrame, docs: DataFrame, width: int, share: int) -> DataFrame:
+    """Pairs (a, b) of documents in different components that may still be similar, by their full sets.
+
+    ``members`` gives each document still in question its component ``c``.
+    Shingles are ordered from rare to common.  Everything before the first
+    shingle that two documents share is in one of them only, which leaves a
+    bound on what they have in common; only pairs within the bound are formed.
+    Near copies of one text that changes set apart meet late, at common
+    shingles, so a large group of them makes few pairs.
+    """
+    # Written first: otherwise Spark moves the hashing below the join, to all documents.
+    sets = store(docs.sparkSession, docs.join(members, "doc").select("doc", "c", _hashes_udf(width)("text").alias("set")), "full-sets")
+    shingles = sets.select("doc", "c", F.size("set").alias("n"), F.explode("set").alias("value"))
+    common = shingles.groupBy("value").agg(F.count("*").alias("docs"), F.min("c").alias("lo"), F.max("c").alias("hi"))
+    per_doc = (shingles.join(common.filter("docs > 1"), "value").groupBy("doc", "c", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("docs", "value", (F.col("lo") < F.col("hi")).alias("open")))).alias("shared")))
+    # Shingles of one document alone come first; similar sets share one of the first n - share% of n + 1.
+    entries = (per_doc.select("doc", "c", "n", (F.col("n") - F.size("shared")).alias("own"), F.posexplode("shared").alias("i", "s"))
+               .withColumn("rest", F.col("n") - F.col("own") - F.col("i")).filter(f"s.open and 100 * rest >= {share} * n")
+               .select("doc", "c", "n", "rest", F.col("s.value").alias("value")))
+    # What two sets of n and m shingles must share, times 100 + share, is share * (n + m).
+    entries = entries.withColumn("most", F.expr(f"{100 + share} * rest div {share} - n"))
+    entries = store(docs.sparkSession, entries, "first-shingles")
+    sizes = entries.groupBy("value", "c").agg(F.count("*").alias("docs"), F.min("n").alias("least"))
+    lists = sizes.groupBy("value").agg(F.max_by("c", F.struct("docs", "c")).alias("main"), F.min("least").alias("least"))
+    entries = entries.join(lists, "value").filter("most >= least").drop("least")
+    minor = entries.filter("c <> main").select("value", *(F.col(x).alias(y) for x, y in zip(("doc", "c", "n", "most"), "bdmk")))
+    fits = (F.col("n") <= F.col("k")) & (F.col("m") <= F.col("most"))
+    pairs = entries.join(minor, (entries["value"] == minor["value"]) & fits & F.expr("c <> d and (c = main or c < d)"))
+    return pairs.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
+
+
+def _verified(likely: DataFrame, docs: DataFrame, width: int, share: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar."""
+    # As a written table their size is known, and Spark sends a short list to the texts, not the texts to the list.
+    ends = store(docs.sparkSession, likely.select(F.col("a").alias("doc")).union(likely.select("b")).distinct(), "compared-documents")
     sets = docs.join(ends, "doc", "left_semi").select("doc", _hashes_udf(width)("text").alias("set"))
     for end in ("a", "b"):
         likely = likely.join(sets.select(F.col("doc").alias(end), F.col("set").alias(f"s{end}")), end)
@@ -125,10 +171,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     null component and is kept.
 
     Equal sets are one class from the start, so copies are never paired.  Then
-    each inverted list links its members to one member, in a few rounds with
-    other choices; only pairs that still lie in different components are
-    formed after that.  Groups of near copies therefore cost in proportion to
-    their size.
+    each inverted list compares its members with one of them, in rounds with
+    other choices while that finds links.  Pairs that still lie in different
+    components are formed last: all of them in short lists, in long ones those
+    that an exact bound on the full sets leaves open.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
@@ -138,32 +184,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = store(spark, classes, "classes")
     lists = store(spark, _index(classes), "lists")
 
-    links, found = None, None
-    for turn in range(STAR_ROUNDS + 1):
-        if found is not None:
-            lists = (lists.join(found.toDF("doc", "c"), "doc", "left")
-                     .select("value", "doc", "n", F.coalesce("c", "doc").alias("c")))
-            open_lists = lists.groupBy("value").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo < hi")
-            lists = store(spark, lists.join(open_lists.select("value"), "value", "left_semi"), "open-lists")
-        else:
-            lists = lists.withColumn("c", F.col("doc"))
-        near = F.expr(f"100 * least(n, m) >= {share} * greatest(n, m)")
-        if turn < STAR_ROUNDS:
-            hub = F.min_by(F.struct("doc", "n", "c"), F.xxhash64("doc", "value", F.lit(turn)))
-            other = lists.groupBy("value").agg(hub.alias("h")).select(
-                "value", F.col("h.doc").alias("b"), F.col("h.n").alias("m"), F.col("h.c").alias("d"))
-            pairs = lists.join(other, "value").filter("c <> d")
-        else:
-            sizes = lists.groupBy("value", "c").agg(F.count("*").alias("docs"))
-            main = sizes.groupBy("value").agg(F.max_by("c", F.struct("docs", "c")).alias("main"))
-            minor = lists.join(main, "value").filter("c <> main").select(
-                "value", F.col("doc").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"), "main")
-            pairs = lists.join(minor, "value").filter("c <> d and (c = main or c < d)")
-        pairs = pairs.filter(near).select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
-        new = _verified(pairs, classes, docs, width, share)
-        links = store(spark, new if links is None else links.union(new), "verified-links")
+    near = F.expr(f"c <> d and 100 * least(n, m) >= {share} * greatest(n, m)")
+    members, links, turn = lists.withColumn("c", F.col("doc")), None, 0
+    while True:
+        hub = members.groupBy("value").agg(F.min_by(F.struct("doc", "n", "c"), F.xxhash64("doc", "value", F.lit(turn))).alias("h"))
+        hub = hub.select("value", F.col("h.doc").alias("b"), F.col("h.n").alias("m"), F.col("h.c").alias("d"))
+        pairs = members.join(hub, "value").filter(near).select(
+            F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
+        new = store(spark, _verified(_likely(pairs, classes), docs, width, share), "verified-links")
+        links = new if links is None else links.union(new)
         found = store(spark, components(links), "components")
-        lists = lists.drop("c")
+        members = lists.join(found.toDF("doc", "c"), "doc", "left").select("value", "doc", "n", F.coalesce("c", "doc").alias("c"))
+        still_open = members.groupBy("value").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo < hi")
+        members = store(spark, members.join(still_open.select("value"), "value", "left_semi"), "open-lists")
+        turn += 1
+        if new.count() * WORTHWHILE <= members.count():
+            break
+    sizes = members.groupBy("value", "c").agg(F.count("*").alias("docs"))
+    sizes = sizes.groupBy("value").agg(F.max_by("c", F.struct("docs", "c")).alias("main"), (F.sum("docs") - F.max("docs")).alias("others"))
+    members = store(spark, members.join(sizes, "value"), "open-members")
+    short = _short_list_pairs(members.filter(F.col("others") <= FEW)).filter(near)
+    short = _likely(short.select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct(), classes)
+    in_long_lists = store(spark, members.filter(F.col("others") > FEW).select("doc", "c").distinct(), "members-of-long-lists")
+    rest = _open_pairs(in_long_lists, docs, width, share)
+    new = _verified(store(spark, short.union(rest).distinct(), "open-pairs"), docs, width, share)
+    found = store(spark, components(store(spark, links.union(new), "all-links")), "components")
 
     groups = (classes.join(found.toDF("doc", "c"), "doc", "left")
               .select("set_key", F.coalesce("c", "doc").alias("component")))
