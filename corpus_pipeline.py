@@ -3,10 +3,16 @@
 Each stage takes (spark, docs, tables) and returns the documents it keeps, as
 the table that the next stage reads.  The last one returns packed sequences.
 Rejected documents are gone, so later stages spend nothing on them.
+
+Every stage judges each row by itself, whatever its id.  Null, empty and blank
+texts have no words and fail the quality rules.  Repeated rows and repeated
+texts are near-duplicates of each other, so one of them stays.  Other columns
+than those of documents are dropped, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +27,16 @@ LEAST_QUALITY = 0.3
 
 
 def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a key ``row`` of their own; ids may repeat or be missing."""
-    return store(spark, docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+    """The documents with a key ``row`` of their own; ids may repeat or be missing.
+
+    The key is a row's place in the files that hold the table, so the texts
+    needn't be written again.  Only documents that don't come from files are.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at")).alias("row")
+    try:
+        return docs.select(*COLUMNS, place)
+    except AnalysisException:
+        return store(spark, docs.select(*COLUMNS), "documents").select(*COLUMNS, place)
 
 
 def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -37,11 +51,16 @@ def drop_rule_breakers(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the documents that the classifier finds good, learned from the labels outside fold 0."""
+    """Keep the documents that the classifier finds good, learned from the labels outside fold 0.
+
+    Without labels for any of the documents there is nothing to learn, and all stay.
+    """
     docs = _keyed(spark, docs)
     # Labels belong to ids and scores to rows, so the key holds both.
     key = F.struct("doc_id", "row").alias("key")
     labels = spark.read.parquet(f"{tables}/labels.parquet").join(docs.select("doc_id", "row"), "doc_id").select(key, "quality")
+    if labels.filter(F.col("quality").isNotNull() & (fold(F.col("key.doc_id")) > 1)).isEmpty():
+        return docs.select(*COLUMNS)
     part = fold(F.col("id.doc_id"))
     scores = quality_classifier.quality_scores(docs.select(key, "text"), labels, learn=part != 0, part=part - 1, id_col="key")
     return _only(docs, scores.select("key.row", (F.col("score") >= LEAST_QUALITY).alias("kept")))
