@@ -1,9 +1,9 @@
-"""Near-duplicate documents by bottom-k sketches of their word shingles.
+"""Near-duplicate documents by MinHash bands of their word shingles.
 
-One hash function orders all shingles; a document's sketch is its ``k``
-smallest hashes.  Inverted lists of the sketch values propose pairs, the
-Jaccard similarity estimated on the sketch of the union drops most of them,
-and the rest are decided on the full shingle sets.
+Every document is listed under a hash of each band of minima, so that only
+documents with much in common meet, however many share single shingles.  The
+Jaccard similarity estimated on the smallest hashes of the union drops most
+pairs, and the rest are decided on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,9 +21,16 @@ from lendscore.llm.storage import store
 #: sets at a similarity of 0.8 (standard deviation: 2.3 of 32).
 SKETCH = 32
 #: Two sketches of similar documents share at least this many values (six
-#: standard deviations below the mean), so any 32 - 12 + 1 = 21 values of one
-#: document hold a shared one.
+#: standard deviations below the mean).
 SHARED = 12
+#: Bands, and minima in a band.  At a similarity of 0.8 a band agrees with
+#: probability 0.8 ** 5, so three pairs in a million agree in none of them;
+#: at 0.03, as between unrelated texts, one pair in a million agrees in any.
+BANDS, MINIMA = 32, 5
+#: Odd factors that put the shingles in a new order for every minimum, and
+#: those that join the minima of a band.
+ORDERS = np.array([xxhash.xxh3_64_intdigest(b"order %d" % i) | 1 for i in range(BANDS * MINIMA)], np.uint64).astype(np.uint32)
+JOIN = np.array([xxhash.xxh3_64_intdigest(b"join %d" % i) | 1 for i in range(BANDS * MINIMA)], np.uint64).reshape(BANDS, MINIMA)
 #: Rounds in which each list's members are compared with one of them go on
 #: while they find a link for every few entries of the lists still open.
 WORTHWHILE = 5
@@ -48,13 +55,25 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     return np.unique(found.view(np.int64))
 
 
+def band_hashes(hashes: np.ndarray) -> np.ndarray:
+    """One hash for each band of minima of a set of shingle hashes; none for an empty set."""
+    if not len(hashes):
+        return hashes
+    short = (hashes.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(ORDERS), np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(short), 1024):   # long texts take no more memory
+        least = np.minimum(least, (short[at:at + 1024, None] * ORDERS).min(axis=0))
+    return (least.reshape(BANDS, MINIMA) * JOIN).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
 def _sketch_udf(width: int):
-    @F.pandas_udf("n_shingles long, set_key binary, sketch array<long>")
+    @F.pandas_udf("n_shingles long, set_key binary, sketch array<long>, bands array<long>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
         sets = [shingle_hashes(t, width) for t in texts]
         return pd.DataFrame({"n_shingles": [len(s) for s in sets],
                              "set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                             "sketch": [s[:SKETCH] for s in sets]})
+                             "sketch": [s[:SKETCH] for s in sets],
+                             "bands": [band_hashes(s) for s in sets]})
     return sketch
 
 
@@ -66,24 +85,10 @@ def _hashes_udf(width: int):
 
 
 def _index(classes: DataFrame) -> DataFrame:
-    """(value, doc, n): the inverted lists, each document under its rarest values.
-
-    A document is listed under the SKETCH - SHARED + 1 values of its sketch
-    that the fewest documents share (ties by value).  Similar documents still
-    meet, since their sketches share SHARED values or more, while passages
-    that many documents hold in common rarely bring unrelated ones together.
-    Sketches below full size are whole sets, which share four fifths.
-    """
-    values = classes.select("doc", "n", F.explode("sketch").alias("value"))
+    """(value, doc, n): the inverted lists of the bands, without those of a single document."""
+    values = classes.select(F.explode("bands").alias("value"), "doc", "n")
     common = values.groupBy("value").agg(F.count("*").alias("docs")).filter("docs > 1")
-    per_doc = (values.join(common, "value").groupBy("doc", "n")
-               .agg(F.sort_array(F.collect_list(F.struct("docs", "value"))).alias("shared")))
-    size = F.least(F.col("n"), F.lit(SKETCH))
-    least = F.when(F.col("n") < SKETCH, F.ceil(size * 0.8)).otherwise(F.lit(SHARED))
-    room = (size - least + 1) - (size - F.size("shared"))
-    return (per_doc.withColumn("room", room.cast("int")).filter("room > 0")
-            .select("doc", "n", F.explode(F.slice("shared", F.lit(1), F.col("room"))).alias("s"))
-            .select(F.col("s.value").alias("value"), "doc", "n"))
+    return values.join(common.select("value"), "value")
 
 
 def _similar(a: Column, b: Column, share: int) -> Column:
@@ -180,7 +185,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     table = store(spark, docs.select("doc", _sketch_udf(width)("text").alias("s")).select("doc", "s.*"), "sketches")
     classes = (table.filter("n_shingles > 0 and doc is not null").groupBy("set_key")
-               .agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")))
+               .agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"),
+                    F.first("bands").alias("bands")))
     classes = store(spark, classes, "classes")
     lists = store(spark, _index(classes), "lists")
 

@@ -90,6 +90,16 @@ def test_near_duplicates_match_all_pairs(spark, width):
         i: (len(sets[i]), want[i], want[i] == i) for i in texts}
 
 
+def test_unrelated_texts_with_common_shingles_do_not_meet(spark, monkeypatch):
+    """In a large corpus every shingle is common, which must not bring all texts together."""
+    met, open_pairs = [], near_duplicates._open_pairs
+    monkeypatch.setattr(near_duplicates, "_open_pairs", lambda members, *rest: met.append(members.count()) or open_pairs(members, *rest))
+    rng = random.Random(3)
+    texts = [(i, " ".join(f"w{rng.randrange(25)}" for _ in range(300))) for i in range(100)]    # made up for the test
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows(texts), SCHEMA), width=2).collect()
+    assert met == [0] and all(r.kept for r in got)
+
+
 def test_near_duplicates_odd_rows(odd, empty):
     got = near_duplicates.near_duplicates(odd, width=2).collect()
     group = {r.doc_id: r.component_id for r in got}
