@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lendscore.operators.models import assemble
 from lendscore.operators.stats import normal_two_sided_p, t_two_sided_p
+from lendscore.sources.tables import materialize
 
 Z_975 = 1.959964
 
@@ -58,6 +59,16 @@ def _fit_logistic(df: DataFrame, features: Sequence[str], label: str, c: float,
     return est.fit(data)
 
 
+def few_partitions(df: DataFrame) -> DataFrame:
+    """``df`` in at most one partition per core.
+
+    Elimination passes over the rows thousands of times, and each task of a
+    pass reports to the driver.  With a fixed number of tasks these reports
+    don't grow with the rows.
+    """
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def elimination_path(df: DataFrame, features: Sequence[str], label: str = "label", n_keep: int = 1,
                      c: float = 1.0, on_step=None) -> list[str]:
     """Remove the feature with the smallest |coefficient| until ``n_keep``
@@ -67,7 +78,7 @@ def elimination_path(df: DataFrame, features: Sequence[str], label: str = "label
     fit at ``n_keep`` features), so callers can score every subset size
     along the path without refitting.
     """
-    data = df.select(label, *features).cache()
+    data = few_partitions(materialize(df.select(label, *features), "elimination-rows")).cache()
     n = data.count()
     remaining = list(features)
     removed = []

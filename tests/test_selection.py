@@ -81,6 +81,14 @@ def test_rfe_laws_and_planted_order(spark):
     assert all(r["ranking"] == 1 for r in out.values() if r["support"])
 
 
+def test_elimination_passes_have_a_task_per_core_at_most(spark, monkeypatch):
+    df, _ = _planted(spark)
+    parts, fit = [], S._fit_logistic
+    monkeypatch.setattr(S, "_fit_logistic", lambda data, *rest: parts.append(data.rdd.getNumPartitions()) or fit(data, *rest))
+    S.rfe(df.repartition(24), ["x1", "x2"], n_keep=1)
+    assert len(parts) == 2 and max(parts) <= spark.sparkContext.defaultParallelism
+
+
 def test_size_sweep_one_best(spark):
     df, _ = _planted(spark)
     train, test = df.limit(600), df.subtract(df.limit(600))
