@@ -117,7 +117,7 @@ def rfe_size_sweep(train: DataFrame, test: DataFrame, features: Sequence[str], l
     """
     from lendscore.operators.evaluation import accuracy
     scores = {}
-    test_c = test.select(label, *features).cache()
+    test_c = few_partitions(materialize(test.select(label, *features), "test-rows")).cache()
 
     def score(model, remaining):
         pred = model.transform(assemble(test_c, remaining)).select(
