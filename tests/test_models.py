@@ -7,7 +7,7 @@ import pytest
 
 from lendscore import config
 from lendscore.operators import evaluation as EV
-from lendscore.operators.models import ModelSettings, ScoringModel, fit_model, predict
+from lendscore.operators.models import ModelSettings, ScoringModel, assemble, fit_model, predict
 from lendscore.operators.prepare import fit_feature_state
 from lendscore.session import scratch_path
 
@@ -67,6 +67,22 @@ def test_boosted_trees_see_only_their_own_columns(spark, prepared):
     assert sorted(before.collect()) == sorted(after.collect())
 
 
+def test_forest_grows_in_groves_and_averages_all_trees(spark, prepared):
+    state, data = prepared
+    model = fit_model("random_forest", data, state.columns, ModelSettings(forest_trees=205, forest_depth=2))
+    assert [grove.getNumTrees for grove in model.stages] == [100, 100, 5]
+    rows = assemble(data.limit(2), state.columns).select("ACCOUNT_NUM", "features").collect()
+    shares = {r["ACCOUNT_NUM"]: [tree.predictProbability(r["features"])[1] for grove in model.stages for tree in grove.trees]
+              for r in rows}
+    path = scratch_path(spark, "forest-test")
+    ScoringModel("random_forest", state, model).save(path)
+    again = ScoringModel.load(spark, path).model
+    before, after = ({r[0]: r[1] for r in predict("random_forest", m, data, state.columns, ["ACCOUNT_NUM"]).collect()}
+                     for m in (model, again))
+    assert before == after
+    assert all(before[a] == pytest.approx(np.mean(s)) for a, s in shares.items())
+
+
 def test_linear_svm_gives_labels_only(prepared):
     state, data = prepared
     model = fit_model("linear_svm", data, state.columns, QUICK)
