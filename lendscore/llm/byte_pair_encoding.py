@@ -14,6 +14,8 @@ import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,8 @@ from pyspark.sql import types as T
 
 #: How byte-level vocabularies cut text into words before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The same for chunks in ASCII, which the plainer pattern cuts faster.
+ASCII_WORDS = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII)
 #: A space before anything but white space always starts a new word.
 BREAK = re.compile(r"(?= \S)")
 #: White space right after a space, where plain splitting at spaces would be wrong.
@@ -46,10 +50,9 @@ def byte_alphabet() -> dict[str, int]:
 
 def chunks(text: str) -> list[str]:
     """Cut a text before words, where tokens never reach across."""
-    if WIDE_SPACE.search(text):
+    if "\0" in text or WIDE_SPACE.search(text):
         return BREAK.split(text)
-    head, *rest = text.split(" ")
-    return [head, *map(" ".__add__, rest)]
+    return text.replace(" ", "\0 ").split("\0")
 
 
 class BytePairEncoder:
@@ -77,6 +80,7 @@ class BytePairEncoder:
         self.keys, self.ranks = (pairs @ [self.size, 1])[order], order
         self.merge = {(a, b): (r, m) for r, (a, b, m) in enumerate(zip(*pairs.T.tolist(), made.tolist()))}
         self.byte = [ids[bytes([b])] for b in range(256)]
+        self.byte_ranks = self._rank(*np.meshgrid(self.byte, self.byte, indexing="ij"))
         # Tokens that merging their own bytes doesn't give can't be proposed.
         sound = np.ones(self.size, bool)
         sound[made] = self.compatible(pairs[:, 0], pairs[:, 1], within=True)
@@ -160,7 +164,7 @@ class BytePairEncoder:
     def merge_together(self, words: np.ndarray) -> np.ndarray:
         """Exact merging of equally long words, a row of bytes each; rows end in -1."""
         part = np.array(self.byte)[words]
-        rank = self._rank(part[:, :-1], part[:, 1:])
+        rank = self.byte_ranks[words[:, :-1], words[:, 1:]]
         rank = np.hstack([rank, np.full((len(part), 3), NEVER)])
         part = np.hstack([part, np.full((len(part), 2), -1)])
         rows, column = np.arange(len(part)), np.arange(part.shape[1])
@@ -235,20 +239,20 @@ class BytePairEncoder:
         return out
 
     def _learn(self, chunks: set[str]) -> None:
-        chunks = list(chunks)
-        words = list(map(WORDS.findall, chunks))
-        distinct = list(set().union(*words))
-        ids = dict(zip(distinct, self.encode_words([w.encode("utf-8", "replace") for w in distinct])))
-        self.known.update((c, ids[ws[0]] if len(ws) == 1 else b"".join(map(ids.__getitem__, ws)))
-                          for c, ws in zip(chunks, words))
+        words = [(ASCII_WORDS if c.isascii() else WORDS).findall(c) for c in chunks]
+        # A word by itself is a chunk of one word, so words are remembered like chunks.
+        # In order, neighbours look up the same parts of the vocabulary.
+        new = sorted(set(chain.from_iterable(words)).difference(self.known))
+        self.known.update(zip(new, self.encode_words([w.encode("utf-8", "replace") for w in new])))
+        self.known.update((c, b"".join(map(self.known.__getitem__, ws))) for c, ws in zip(chunks, words) if len(ws) > 1)
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         cut = list(map(chunks, texts))
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
-        if new := set().union(*cut) - self.known.keys():
+        if new := set().union(*cut).difference(self.known):
             self._learn(new)
-        return [b"".join(map(self.known.__getitem__, c)) for c in cut]
+        return [b"".join(itemgetter(*c)(self.known)) if len(c) > 1 else self.known[c[0]] for c in cut]
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Ids of each text; null is empty.  Special tokens' strings give their ids."""
@@ -295,7 +299,8 @@ def encode_text(text: Column, path: str) -> Column:
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series([i.view("<i4") for i in load_encoder(path).encode(texts)], dtype=object)
-    return encode(text)
+    # A function taken for deterministic would run again wherever the ids are used.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, path: str) -> Column:

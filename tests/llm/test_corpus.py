@@ -216,6 +216,21 @@ def test_encoding_equals_the_library(spark, odd, empty, byte_level):
     assert empty.select(bpe.encode_text(F.col("text"), path)).count() == 0
 
 
+def test_ids_used_twice_are_encoded_once(odd, byte_level):
+    ids = odd.select(bpe.encode_text(F.col("text"), byte_level[0]).alias("ids"))
+    out = ids.select(F.size("ids"), bpe.decode_ids(F.col("ids"), byte_level[0]))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("encode(text") == 1
+
+
+def test_words_are_merged_once(byte_level, monkeypatch):
+    encoder, merged = bpe.BytePairEncoder(byte_level[0]), []
+    plain = encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: merged.extend(words) or plain(words))
+    for text in ("one word", "one word, word. word!", "one word\nword"):
+        encoder.encode([text])
+    assert len(merged) == len(set(merged))
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_counts_equal_the_library(odd, name):
     library = tokenizers.Tokenizer.from_file(bpe.vocabulary(name))
