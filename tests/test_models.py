@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from lendscore import config
 from lendscore.operators import evaluation as EV
@@ -83,6 +84,15 @@ def test_forest_grows_in_groves_and_averages_all_trees(spark, prepared):
     assert all(before[a] == pytest.approx(np.mean(s)) for a, s in shares.items())
 
 
+def test_forest_sums_up_its_nodes_in_few_partitions(spark, monkeypatch):
+    partitions = []
+    fit = RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, data: partitions.append(data.rdd.getNumPartitions()) or fit(self, data))
+    data = spark.range(0, 50_000, 1, 3).selectExpr("cast(id % 7 as double) x", "cast(id % 2 as int) label")
+    fit_model("random_forest", data, ["x"], ModelSettings(forest_trees=2, forest_depth=2))
+    assert partitions == [1]
+
+
 def test_linear_svm_gives_labels_only(prepared):
     state, data = prepared
     model = fit_model("linear_svm", data, state.columns, QUICK)
