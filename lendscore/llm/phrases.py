@@ -6,15 +6,16 @@ the counts of every length.  The counts are then merge-joined in the order of
 their first parts and of their last parts, which brings each phrase together
 with what it is made of and with what extends it.
 
-Most windows never become frequent.  A first pass adds up neighbouring words
-in a fixed number of slots; a pair whose slot stays below the threshold can't
-be part of a frequent phrase, so windows end there.
+Most windows never become frequent.  A first pass adds up words and pairs in a
+fixed number of slots, a second one longer phrases made of frequent pairs.  A
+phrase whose slot stays below the threshold can't begin a frequent one, so
+windows end before it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 from lendscore.llm.storage import store
 
-#: Slots for words and pairs (as a power of two).  The finished bitmap holds a
-#: bit for each, 16 MB in all whatever the corpus.  If there are more words
+#: Slots of each pass (as a power of two).  A finished bitmap holds a bit for
+#: each, 16 MB in all whatever the corpus.  If there are more words
 #: than slots times the threshold, windows end less often and the second pass
 #: writes more; the result is the same.
 SLOT_BITS = 27
@@ -89,11 +90,14 @@ class Words:
         borders = np.cumsum(border, dtype=np.int32)
         return cls(data, starts, ends, codes, checks, borders[starts[1:]] == borders[ends[:-1] - 1])
 
-    def slots(self, lang: str) -> tuple[np.ndarray, np.ndarray]:
-        """The slot of each word and of each word with the next one."""
+    def slots(self, lang: str, longest: int) -> Iterator[np.ndarray]:
+        """For one word, two words and so on: the slot of the phrase that starts at each word."""
         shift = np.uint64(64 - SLOT_BITS)
-        codes = _spread(self.codes + np.uint64(xxhash.xxh3_64_intdigest(lang)))
-        return (codes >> shift).astype(np.int64), (_spread(codes[:-1] * SPREAD + codes[1:]) >> shift).astype(np.int64)
+        single = codes = _spread(self.codes + np.uint64(xxhash.xxh3_64_intdigest(lang)))
+        for size in range(1, longest + 1):
+            if size > 1:
+                codes = _spread(codes[:-1] * SPREAD + single[size - 1:])
+            yield (codes >> shift).astype(np.int64)
 
     def numbers(self) -> np.ndarray:
         """A small number for each word, equal for equal words."""
@@ -120,8 +124,28 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Words]]:
                 data = data[end:]
 
 
-def _slot_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each slot is hit, packed by rows of the bitmap."""
+def _holds(bitmap: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _possible(words: Words, lang: str, longest: int, bitmaps: Sequence) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size up to ``longest``: the slots of the phrases at each word, and which of them may be frequent.
+
+    ``bitmaps`` has one for each size counted so far.  All parts of a frequent
+    phrase are frequent, which rules out many longer ones before they are counted.
+    """
+    may = np.ones(len(words.starts), bool)
+    for size, slot in enumerate(words.slots(lang, longest), 1):
+        if size > 1:
+            may = may[:-1] & may[1:]
+        if size == 2:
+            may &= words.joined
+        if size <= len(bitmaps):
+            may[may] = _holds(bitmaps[size - 1].value, slot[may])
+        yield slot, may
+
+
+def _slot_counts_udf(longest: int, bitmaps: Sequence):
     def packed(parts):
         slot, n = np.unique(np.concatenate(parts), return_counts=True)
         rows, first = np.unique(slot >> ROW_BITS, return_index=True)
@@ -129,16 +153,19 @@ def _slot_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cut = lambda values: [v.tobytes() for v in np.split(values, first[1:])]
         return pd.DataFrame({"row": rows, "slots": cut(inside), "counts": cut(np.minimum(n, 2 ** 32 - 1).astype(np.uint32))})
 
-    parts, size = [], 0
-    for lang, words in _chunks(batches):
-        single, pair = words.slots(lang)
-        parts += [single, pair[words.joined]]
-        size += len(single) + len(pair)
-        if size > GATHERED:
+    def slot_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """How often each slot is hit by phrases of sizes without a bitmap, packed by rows of the new one."""
+        parts, size = [], 0
+        for lang, words in _chunks(batches):
+            for slot, may in list(_possible(words, lang, longest, bitmaps))[len(bitmaps):]:
+                parts.append(slot[may])
+                size += len(parts[-1])
+            if size > GATHERED:
+                yield packed(parts)
+                parts, size = [], 0
+        if size:
             yield packed(parts)
-            parts, size = [], 0
-    if parts:
-        yield packed(parts)
+    return slot_counts
 
 
 def _frequent_udf(least: int):
@@ -159,30 +186,27 @@ def _frequent_udf(least: int):
     return frequent
 
 
-def _frequent_slots(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the slots that reach the threshold, as bytes."""
-    counts = docs.mapInPandas(_slot_counts, "row long, slots binary, counts binary")
+def _frequent_slots(docs: DataFrame, least: int, longest: int, bitmaps: Sequence = ()) -> list:
+    """``bitmaps`` with one more for all further sizes: a bit for each slot that reaches the threshold."""
+    counts = docs.mapInPandas(_slot_counts_udf(longest, bitmaps), "row long, slots binary, counts binary")
     rows = counts.repartition("row").sortWithinPartitions("row").mapInPandas(_frequent_udf(least), "row long, bits binary")
     bitmap = np.zeros((1 << SLOT_BITS - ROW_BITS, (1 << ROW_BITS) // 8), np.uint8)
     for row, bits in rows.collect():   # at most the whole bitmap
         bitmap[row] = np.frombuffer(bits, np.uint8)
-    return bitmap.ravel()
-
-
-def _holds(bitmap: np.ndarray, slot: np.ndarray) -> np.ndarray:
-    return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    return [*bitmaps, *[shared] * (longest - len(bitmaps))]
 
 
-def count_windows(words: Words, word: np.ndarray, pair: np.ndarray, longest: int) -> Iterator[tuple[bytes, int]]:
-    """(window, count) of the windows that start at each frequent word and go on while pairs are frequent.
+def count_windows(words: Words, possible: Sequence[np.ndarray]) -> Iterator[tuple[bytes, int]]:
+    """(window, count) of the windows that start at each frequent word and go on while they are frequent.
 
-    ``word`` and ``pair`` tell which words and which neighbours may be frequent.
+    ``possible`` tells for each size whether the phrase at each word may be frequent.
     """
     number = words.numbers()
-    at, same = np.flatnonzero(word), number[word]
-    pair = np.append(pair, False)
-    for size in range(1, longest + 1):
-        goes_on = pair[at + size - 1] if size < longest else np.zeros(len(at), bool)
+    at, same = np.flatnonzero(possible[0]), number[possible[0]]
+    for size in range(1, len(possible) + 1):
+        # The last words have too few after them for a longer phrase.
+        goes_on = np.pad(possible[size], (0, size))[at] if size < len(possible) else np.zeros(len(at), bool)
         _, first, counts = np.unique(same[~goes_on], return_index=True, return_counts=True)
         begin = at[~goes_on][first]
         for start, end, n in zip(words.starts[begin].tolist(), words.ends[begin + size - 1].tolist(), counts.tolist()):
@@ -193,7 +217,7 @@ def count_windows(words: Words, word: np.ndarray, pair: np.ndarray, longest: int
         _, same = np.unique(same[goes_on] * len(number) + number[at + size] if len(at) else at, return_inverse=True)
 
 
-def _windows_udf(bitmap, longest: int):
+def _windows_udf(bitmaps: Sequence):
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Window counts of each language; the window '' stands for all words."""
         found: dict[str, Counter] = {}
@@ -204,11 +228,9 @@ def _windows_udf(bitmap, longest: int):
             return pd.DataFrame(rows, columns=["lang", "window", "n"])
 
         for lang, words in _chunks(batches):
-            single, pair = words.slots(lang)
             counter = found.setdefault(lang, Counter())
-            counter[b""] += len(single)
-            frequent = _holds(bitmap.value, pair) & words.joined
-            for window, n in count_windows(words, _holds(bitmap.value, single), frequent, longest):
+            counter[b""] += len(words.starts)
+            for window, n in count_windows(words, [may for _, may in _possible(words, lang, len(bitmaps), bitmaps)]):
                 counter[window] += n
             if sum(map(len, found.values())) > GATHERED // 16:
                 yield table()
@@ -262,8 +284,10 @@ def phrase_counts(docs: DataFrame, longest: int = 5, least: int = 100) -> tuple[
     ``docs`` has ``lang``, never null, and ``text``.
     """
     spark = docs.sparkSession
-    bitmap = spark.sparkContext.broadcast(_frequent_slots(docs, least))
-    windows = store(spark, docs.mapInPandas(_windows_udf(bitmap, longest), "lang string, window string, n long"),
+    bitmaps = _frequent_slots(docs, least, min(2, longest))
+    if longest > 2:
+        bitmaps = _frequent_slots(docs, least, longest, bitmaps)
+    windows = store(spark, docs.mapInPandas(_windows_udf(bitmaps), "lang string, window string, n long"),
                     "phrase-windows")
     words = windows.groupBy("lang").agg(F.sum(F.when(F.col("window") == "", F.col("n"))).alias("n")).filter("n > 0")
     stream = (windows.filter("window <> ''").select("lang", F.split("window", " ").alias("words"), "n")

@@ -164,6 +164,17 @@ def test_collocations_equal_plain_counts(spark, least, top):
     assert sorted(map(tuple, got)) == sorted(plain_collocations(rows, least=least, top=top))
 
 
+def test_windows_end_where_phrases_are_rare(spark, monkeypatch):
+    """All pairs are frequent and all phrases of three words rare, so only pairs are counted."""
+    stored = {}
+    store = phrases.store
+    monkeypatch.setattr(phrases, "store", lambda spark, df, name: stored.setdefault(name, store(spark, df, name)))
+    words = random.Random(4).choices("abcdefghijkl", k=6000)
+    counts, _ = phrases.phrase_counts(table(spark, [(1, " ".join(words), "en", "s")]), least=20)
+    assert counts.filter("size(words) = 2").count() > 100
+    assert stored["phrase-windows"].count() < 200
+
+
 def test_collocation_scores_are_exact(spark):
     """Products beyond 64 bits are divided without rounding."""
     big = 3_037_000_493
